@@ -16,6 +16,7 @@ from giftledger.operators import compliance as CP
 from giftledger.operators import enrich as E
 from giftledger.operators import quality as Q
 from giftledger.plans.common import QUALITY_LOG, Star, log, read_star, run_timestamp
+from giftledger.plans.sql_text import ENRICHED_CTE, mean_2dp
 from giftledger.sources.tables import read_log, read_table, scratch_folder, table_path, write_table
 
 FLAGS_TABLE = "compliance_flags"
@@ -119,3 +120,120 @@ def ineligible_contributions(spark: SparkSession, root: str) -> DataFrame:
         ["contribution_id", "contributor_key", "total_amount"], attrs=("political_party",))
     fact = E.with_contributor(fact, s.contributors, ["contributor_type"])
     return CP.ineligible_contributions(fact)
+
+
+# --- DuckDB reference SQL (default rules) ---------------------------------------------------
+
+DONOR_YEAR_TOTALS_SQL = f"""
+WITH f AS (
+  SELECT c.*, e.fiscal_year FROM silver_contributions c
+  LEFT JOIN silver_events e ON c.electoral_event_key = e.electoral_event_key
+)
+SELECT contributor_key, fiscal_year,
+       CAST(sum(monetary_amount) AS DECIMAL(14,2)) AS total_donated_amount,
+       count(*) AS contribution_count,
+       CAST({mean_2dp('sum(monetary_amount)', 'count(monetary_amount)')} AS DECIMAL(14,2))
+         AS avg_contribution_amount,
+       CAST(count(DISTINCT recipient_id) AS INTEGER) AS distinct_recipients
+FROM f GROUP BY contributor_key, fiscal_year
+"""
+
+IDENTITY_FLAGS_SQL = """
+WITH a AS (
+  SELECT contributor_postal_code AS p, contributor_city AS c,
+         count(DISTINCT contributor_name) > 1 AS shared
+  FROM silver_contributors GROUP BY 1, 2
+)
+SELECT d.contributor_key,
+       coalesce(trim(d.contributor_province), '') <> ''
+         AND upper(trim(d.contributor_province)) <> 'ON' AS is_non_ontario,
+       coalesce(trim(d.contributor_province), '') = '' AS is_province_unknown,
+       coalesce(trim(d.contributor_first_name), '') = ''
+         AND coalesce(trim(d.contributor_last_name), '') = '' AS is_missing_name,
+       coalesce(a.shared, false) AS is_shared_address
+FROM silver_contributors d
+LEFT JOIN a ON d.contributor_postal_code IS NOT DISTINCT FROM a.p
+           AND d.contributor_city IS NOT DISTINCT FROM a.c
+"""
+
+COMPLIANCE_FLAGS_SQL = f"""
+WITH t AS ({DONOR_YEAR_TOTALS_SQL}),
+i AS ({IDENTITY_FLAGS_SQL})
+SELECT t.contributor_key, d.contributor_name, d.contributor_type, d.contributor_province,
+       d.contributor_postal_code, d.contributor_city, t.fiscal_year, t.total_donated_amount,
+       t.contribution_count, t.avg_contribution_amount, t.distinct_recipients,
+       CASE WHEN t.total_donated_amount > 3425.00 THEN 'over_cap'
+            WHEN t.total_donated_amount = 3425.00 THEN 'at_cap'
+            WHEN t.total_donated_amount >= 3000.00 THEN 'approaching_cap'
+            ELSE 'under_cap' END AS cap_status,
+       CAST(coalesce(greatest(t.total_donated_amount - 3425.00, 0), 0) AS DECIMAL(14,2))
+         AS refund_amount,
+       t.total_donated_amount > 200.00 AS is_eo_reportable,
+       i.is_non_ontario, i.is_province_unknown, i.is_shared_address, i.is_missing_name,
+       t.contribution_count > 10 AND t.avg_contribution_amount < 50.00 AS is_structuring_pattern,
+       t.distinct_recipients >= 3 AS is_multi_recipient
+FROM t
+LEFT JOIN silver_contributors d ON t.contributor_key = d.contributor_key
+LEFT JOIN i ON t.contributor_key = i.contributor_key
+"""
+
+DISCLOSURE_LIST_SQL = f"""
+SELECT contributor_key, contributor_name AS contributor_last_name, contributor_type,
+       contributor_city, contributor_province, contributor_postal_code, fiscal_year,
+       total_donated_amount, is_eo_reportable, cap_status
+FROM ({COMPLIANCE_FLAGS_SQL}) WHERE is_eo_reportable
+"""
+
+CAP_SUMMARY_SQL = f"""
+SELECT cap_status, count(*) AS donor_count,
+       CAST(coalesce(sum(refund_amount), 0) AS DECIMAL(14,2)) AS total_refund_exposure
+FROM ({COMPLIANCE_FLAGS_SQL}) GROUP BY cap_status
+"""
+
+FLAG_COUNTS_SQL = f"""
+WITH i AS ({IDENTITY_FLAGS_SQL}), c AS ({COMPLIANCE_FLAGS_SQL})
+SELECT 'is_non_ontario' AS flag_name, 'donors' AS unit, count(*) FILTER (WHERE is_non_ontario) AS flagged_count FROM i
+UNION ALL SELECT 'is_province_unknown', 'donors', count(*) FILTER (WHERE is_province_unknown) FROM i
+UNION ALL SELECT 'is_missing_name', 'donors', count(*) FILTER (WHERE is_missing_name) FROM i
+UNION ALL SELECT 'is_shared_address', 'donors', count(*) FILTER (WHERE is_shared_address) FROM i
+UNION ALL SELECT 'is_eo_reportable', 'donor_years', count(*) FILTER (WHERE is_eo_reportable) FROM c
+UNION ALL SELECT 'is_structuring_pattern', 'donor_years', count(*) FILTER (WHERE is_structuring_pattern) FROM c
+UNION ALL SELECT 'is_multi_recipient', 'donor_years', count(*) FILTER (WHERE is_multi_recipient) FROM c
+"""
+
+FLAG_PRIORITY_SQL = f"""
+WITH c AS ({COMPLIANCE_FLAGS_SQL}),
+p AS (
+  SELECT contributor_key, fiscal_year,
+         CASE WHEN cap_status = 'over_cap' THEN 1
+              WHEN coalesce(is_missing_name, false) THEN 2
+              WHEN cap_status = 'at_cap' THEN 3
+              WHEN cap_status = 'approaching_cap' THEN 4
+              WHEN coalesce(is_non_ontario, false) THEN 5
+              WHEN coalesce(is_shared_address, false) THEN 6
+              WHEN coalesce(is_eo_reportable, false) THEN 7 END AS priority
+  FROM c
+)
+SELECT contributor_key, fiscal_year, CAST(priority AS INTEGER) AS priority,
+       CASE priority WHEN 1 THEN 'over_cap' WHEN 2 THEN 'missing_name' WHEN 3 THEN 'at_cap'
+                     WHEN 4 THEN 'approaching_cap' WHEN 5 THEN 'non_ontario'
+                     WHEN 6 THEN 'shared_address' WHEN 7 THEN 'eo_reportable' END AS priority_flag
+FROM p
+"""
+
+CAP_TREND_SQL = f"""
+SELECT contributor_key, count(DISTINCT fiscal_year) AS years_count,
+       min(fiscal_year) AS first_year, max(fiscal_year) AS last_year,
+       max(total_donated_amount) AS max_total,
+       count(*) FILTER (WHERE cap_status = 'over_cap') AS over_cap_years
+FROM ({COMPLIANCE_FLAGS_SQL}) WHERE fiscal_year IS NOT NULL
+GROUP BY contributor_key
+HAVING count(DISTINCT fiscal_year) >= 2 AND count(*) FILTER (WHERE cap_status = 'under_cap') = 0
+"""
+
+INELIGIBLE_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT contribution_id, contributor_key, contributor_type, fiscal_year, political_party,
+       recipient_id, total_amount
+FROM fd WHERE contributor_type IS NULL OR contributor_type <> 'Individuals'
+"""

@@ -15,6 +15,8 @@ from giftledger.operators import enrich as E
 from giftledger.operators import reports as R
 from giftledger.plans import gold
 from giftledger.plans.common import Star, log, read_star, run_timestamp
+from giftledger.plans.sql_text import ENRICHED_CTE, FACT_CTE, mean_2dp, pct_2dp
+from giftledger.schemas import PROVINCE_CODES
 from giftledger.sources.tables import scratch_folder, table_path, write_table
 
 
@@ -178,3 +180,257 @@ def refresh_dashboard(star: Star, out_root: str, years=None) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, root: str, years=None) -> DataFrame:
     out = scratch_folder(spark, "dashboard")
     return refresh_dashboard(read_star(spark, root), out, years).orderBy(F.col("dataset"))
+
+
+# --- DuckDB reference SQL (all years, default parameters) -----------------------------------
+
+_YEAR_FACT = """f AS (
+  SELECT c.*, e.fiscal_year FROM silver_contributions c
+  LEFT JOIN silver_events e ON c.electoral_event_key = e.electoral_event_key
+)"""
+_DONOR = "LEFT JOIN silver_contributors c ON {t}.contributor_key = c.contributor_key"
+_LIMIT = "CAST(1750.00 + 25.00 * ({y} - 2025) AS DECIMAL(14,2))"
+_BUCKET = "CAST(floor(CAST(total_amount * 100 AS BIGINT) / 20000.0) AS BIGINT)"
+
+TOP_DISTRICTS_SQL = f"""
+WITH {FACT_CTE},
+g AS (
+  SELECT electoral_district, CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount,
+         count(*) AS contribution_count, count(DISTINCT contributor_key) AS unique_contributors
+  FROM f WHERE electoral_district IS NOT NULL GROUP BY electoral_district
+)
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, electoral_district) AS INTEGER)
+         AS district_rank, *
+FROM g QUALIFY district_rank <= 20
+"""
+
+PARTY_SHARE_SQL = f"""
+WITH {FACT_CTE},
+g AS (SELECT fiscal_year, political_party, CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount
+      FROM f GROUP BY fiscal_year, political_party),
+y AS (SELECT fiscal_year, sum(total_amount) AS yt FROM g WHERE fiscal_year IS NOT NULL
+      GROUP BY fiscal_year)
+SELECT g.fiscal_year, g.political_party, g.total_amount,
+       CAST({pct_2dp('g.total_amount', 'y.yt')} AS DECIMAL(5,2)) AS pct_share
+FROM g LEFT JOIN y ON g.fiscal_year = y.fiscal_year
+"""
+
+TOP_CONTRIBUTOR_PROVINCES_SQL = f"""
+WITH t AS ({gold.TOP_CONTRIBUTORS_SQL})
+SELECT coalesce(contributor_province, 'Unknown') AS contributor_province,
+       count(*) AS contributor_count,
+       CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount,
+       CAST({mean_2dp('sum(total_amount)', 'count(*)')} AS DECIMAL(24,2)) AS avg_total
+FROM t GROUP BY 1
+"""
+
+MULTI_PARTY_TOP_DONORS_SQL = f"""
+WITH {FACT_CTE},
+t AS ({gold.TOP_CONTRIBUTORS_SQL}),
+pc AS (SELECT contributor_key, fiscal_year, count(DISTINCT political_party) AS n
+       FROM f GROUP BY contributor_key, fiscal_year)
+SELECT t.fiscal_year, t.rank_in_year, t.contributor_key, t.contributor_name, t.total_amount,
+       CAST(pc.n AS INTEGER) AS parties_count, t.parties_contributed_to
+FROM t JOIN pc ON t.contributor_key = pc.contributor_key
+              AND t.fiscal_year IS NOT DISTINCT FROM pc.fiscal_year
+WHERE pc.n >= 2
+"""
+
+CONTRIBUTION_DISTRIBUTION_SQL = f"""
+WITH {_YEAR_FACT}, k AS (SELECT {_BUCKET} AS k FROM f)
+SELECT CAST(k * 200 AS VARCHAR) || '-' || CAST(k * 200 + 200 AS VARCHAR) AS amount_range,
+       count(*) AS contribution_count
+FROM k GROUP BY k
+"""
+
+CONTRIBUTION_CURVE_SQL = f"""
+WITH {_YEAR_FACT}, k AS (SELECT {_BUCKET} AS k, total_amount FROM f)
+SELECT CAST(k * 200 AS DECIMAL(14,2)) AS bucket_start, count(*) AS contribution_count,
+       CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount
+FROM k GROUP BY k
+"""
+
+PARTY_YEAR_COMPARISON_SQL = f"""
+WITH {FACT_CTE},
+g AS (SELECT political_party, fiscal_year, CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount
+      FROM f WHERE fiscal_year IS NOT NULL GROUP BY political_party, fiscal_year)
+SELECT g.political_party, g.fiscal_year, g.total_amount, p.total_amount AS previous_year_total,
+       CAST(g.total_amount - p.total_amount AS DECIMAL(25,2)) AS change_amount
+FROM g LEFT JOIN g p ON g.political_party IS NOT DISTINCT FROM p.political_party
+                    AND p.fiscal_year = g.fiscal_year - 1
+"""
+
+DISTRICT_ANOMALIES_SQL = f"""
+WITH d AS ({gold.DISTRICT_TOTALS_SQL}),
+a AS (
+  SELECT electoral_district, fiscal_year, political_party, total_amount, unique_contributors,
+         CAST({mean_2dp('total_amount', 'unique_contributors')} AS DECIMAL(24,2)) AS avg_per_contributor
+  FROM d WHERE electoral_district IS NOT NULL
+)
+SELECT *, CASE WHEN unique_contributors = 1 AND total_amount > 1000.00 THEN 'Single Donor'
+               WHEN avg_per_contributor > 1500.00 THEN 'High Avg' ELSE 'Normal' END AS anomaly_flag
+FROM a
+"""
+
+ANOMALY_DISTRIBUTION_SQL = f"""
+SELECT CAST(floor(avg_per_contributor / 200) * 200 AS DECIMAL(24,2)) AS avg_bucket,
+       count(*) AS district_count, count(*) FILTER (WHERE anomaly_flag <> 'Normal') AS anomaly_count
+FROM ({DISTRICT_ANOMALIES_SQL}) WHERE avg_per_contributor IS NOT NULL GROUP BY 1
+"""
+
+PROVINCE_BY_PARTY_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT coalesce(contributor_province, 'Unknown') AS contributor_province, political_party,
+       CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount, count(*) AS contribution_count,
+       count(DISTINCT contributor_key) AS unique_contributors
+FROM fd GROUP BY 1, 2
+"""
+
+PROVINCE_TOP10_SQL = f"""
+WITH {ENRICHED_CTE},
+g AS (
+  SELECT coalesce(contributor_province, 'Unknown') AS p,
+         CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount,
+         count(DISTINCT contributor_key) AS unique_contributors,
+         CAST({mean_2dp('sum(total_amount)', 'count(*)')} AS DECIMAL(24,2)) AS avg_contribution
+  FROM fd GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, p) AS INTEGER) AS province_rank,
+       p AS contributor_province, total_amount, unique_contributors, avg_contribution
+FROM g QUALIFY province_rank <= 10
+"""
+
+PARTY_PROVINCE_MATRIX_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT political_party,
+""" + ",\n".join(
+    f"  CAST(sum(total_amount) FILTER (WHERE contributor_province = '{p}') AS DECIMAL(24,2)) AS \"{p}\""
+    for p in PROVINCE_CODES
+) + """,
+  CAST(sum(total_amount) FILTER (WHERE contributor_province IS NULL) AS DECIMAL(24,2)) AS "unknown"
+FROM fd GROUP BY political_party
+"""
+
+PARTY_MONETARY_SPLIT_SQL = f"""
+WITH {FACT_CTE}
+SELECT political_party, CAST(sum(monetary_amount) AS DECIMAL(22,2)) AS total_monetary,
+       CAST(sum(non_monetary_amount) AS DECIMAL(22,2)) AS total_non_monetary,
+       CAST(sum(total_amount) AS DECIMAL(23,2)) AS total_amount
+FROM f GROUP BY political_party
+"""
+
+PARTY_AVG_VS_COUNT_SQL = f"""
+WITH {FACT_CTE}
+SELECT political_party,
+       CAST({mean_2dp('sum(monetary_amount)', 'count(monetary_amount)')} AS DECIMAL(14,2))
+         AS avg_contribution,
+       CAST(quantile_disc(monetary_amount, 0.5) AS DECIMAL(12,2)) AS median_contribution,
+       count(DISTINCT contributor_key) AS unique_contributors,
+       CAST(sum(total_amount) AS DECIMAL(23,2)) AS total_amount
+FROM f GROUP BY political_party
+"""
+
+NON_MONETARY_PCT_SQL = f"""
+SELECT political_party, total_non_monetary, total_amount,
+       CAST(CASE WHEN total_non_monetary IS NOT NULL
+                 THEN {pct_2dp('total_non_monetary', 'total_amount')} END AS DECIMAL(7,2))
+         AS non_monetary_pct
+FROM ({PARTY_MONETARY_SPLIT_SQL})
+"""
+
+CONTRIBUTOR_FREQUENCY_SQL = f"""
+WITH {_YEAR_FACT},
+d AS (SELECT contributor_key, count(*) AS n, sum(total_amount) AS t FROM f GROUP BY 1)
+SELECT CASE WHEN n = 1 THEN 'Single' WHEN n <= 5 THEN 'Occasional' WHEN n <= 12 THEN 'Regular'
+            ELSE 'Frequent' END AS frequency_bucket,
+       count(*) AS donor_count, CAST(sum(t) AS DECIMAL(23,2)) AS total_amount
+FROM d GROUP BY 1
+"""
+
+REPEAT_VS_NEW_SQL = f"""
+WITH {_YEAR_FACT},
+d AS (SELECT contributor_key, count(*) AS n, sum(total_amount) AS t FROM f GROUP BY 1)
+SELECT CASE WHEN n = 1 THEN 'One-time' ELSE 'Repeat' END AS donor_type, count(*) AS donor_count,
+       sum(n) AS contribution_count, CAST(sum(t) AS DECIMAL(23,2)) AS total_amount
+FROM d GROUP BY 1
+"""
+
+CONTRIBUTOR_SCATTER_SQL = f"""
+WITH {_YEAR_FACT},
+d AS (SELECT contributor_key, CAST(sum(total_amount) AS DECIMAL(23,2)) AS total_amount,
+             count(*) AS contribution_count FROM f GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, contributor_key) AS INTEGER)
+               AS donor_rank, *
+      FROM d WHERE total_amount > 500.00 AND total_amount <= 50000.00 AND contribution_count <= 50
+      QUALIFY donor_rank <= 200)
+SELECT r.donor_rank, r.contributor_key, c.contributor_name, r.total_amount, r.contribution_count,
+       CAST({mean_2dp('r.total_amount', 'r.contribution_count')} AS DECIMAL(23,2)) AS avg_amount
+FROM r {_DONOR.format(t='r')}
+"""
+
+OVER_LIMIT_CONTRIBUTORS_SQL = f"""
+WITH {FACT_CTE},
+g AS (SELECT contributor_key, political_party, fiscal_year,
+             CAST(sum(total_amount) AS DECIMAL(23,2)) AS party_total
+      FROM f WHERE political_party IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2, 3),
+l AS (SELECT *, {_LIMIT.format(y='fiscal_year')} AS annual_limit FROM g)
+SELECT l.contributor_key, c.contributor_name, l.political_party, l.fiscal_year, l.party_total,
+       l.annual_limit, CAST(l.party_total - l.annual_limit AS DECIMAL(24,2)) AS amount_over_limit
+FROM l {_DONOR.format(t='l')} WHERE l.party_total > l.annual_limit
+"""
+
+OVER_LIMIT_SUMMARY_SQL = f"""
+SELECT count(*) AS over_limit_count,
+       CAST(max(amount_over_limit) AS DECIMAL(24,2)) AS max_over_limit,
+       CAST(sum(amount_over_limit) AS DECIMAL(34,2)) AS total_over_limit
+FROM ({OVER_LIMIT_CONTRIBUTORS_SQL})
+"""
+
+HIGH_TOTAL_ACROSS_PARTIES_SQL = f"""
+WITH {FACT_CTE},
+g AS (SELECT contributor_key, fiscal_year, CAST(sum(total_amount) AS DECIMAL(23,2)) AS grand_total,
+             count(DISTINCT political_party) AS parties_count,
+             coalesce(array_to_string(list_sort(list(DISTINCT political_party)
+                                  FILTER (WHERE political_party IS NOT NULL)), ', '), '') AS parties_list
+      FROM f WHERE fiscal_year IS NOT NULL GROUP BY 1, 2)
+SELECT g.contributor_key, c.contributor_name, g.fiscal_year, g.grand_total, g.parties_count,
+       g.parties_list
+FROM g {_DONOR.format(t='g')} WHERE g.grand_total > 3500.00
+"""
+
+LARGE_SINGLE_CONTRIBUTIONS_SQL = f"""
+WITH {FACT_CTE}
+SELECT f.contribution_id, f.contributor_key, c.contributor_name, f.political_party, f.fiscal_year,
+       f.contribution_received_date, f.total_amount, {_LIMIT.format(y='f.fiscal_year')} AS annual_limit
+FROM f {_DONOR.format(t='f')}
+WHERE f.fiscal_year IS NOT NULL AND f.total_amount > {_LIMIT.format(y='f.fiscal_year')}
+"""
+
+MISSING_DATA_LARGE_DONORS_SQL = f"""
+WITH {_YEAR_FACT},
+g AS (SELECT contributor_key, fiscal_year, CAST(sum(total_amount) AS DECIMAL(23,2)) AS total_amount
+      FROM f GROUP BY 1, 2),
+m AS (
+  SELECT g.contributor_key, c.contributor_name, g.fiscal_year, g.total_amount,
+         concat_ws(', ',
+           CASE WHEN coalesce(trim(c.contributor_province), '') = '' THEN 'province' END,
+           CASE WHEN coalesce(trim(c.contributor_city), '') = '' THEN 'city' END,
+           CASE WHEN coalesce(trim(c.contributor_postal_code), '') = '' THEN 'postal_code' END)
+           AS missing_field
+  FROM g {_DONOR.format(t='g')} WHERE g.total_amount > 500.00
+)
+SELECT * FROM m WHERE missing_field <> ''
+"""
+
+FREQUENT_SMALL_DONATIONS_SQL = f"""
+WITH {FACT_CTE},
+g AS (SELECT contributor_key, political_party, fiscal_year, count(*) AS contribution_count,
+             sum(total_amount) AS s
+      FROM f WHERE political_party IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.contributor_key, c.contributor_name, g.political_party, g.fiscal_year,
+       g.contribution_count,
+       CAST({mean_2dp('g.s', 'g.contribution_count')} AS DECIMAL(23,2)) AS avg_amount,
+       CAST(g.s AS DECIMAL(23,2)) AS total_amount
+FROM g {_DONOR.format(t='g')}
+WHERE g.contribution_count >= 10 AND g.s < 100.00 * g.contribution_count
+"""
