@@ -22,14 +22,15 @@ def undo_latin1_once(c) -> Column:
     characters, and those characters taken as bytes are valid UTF-8, return
     that UTF-8 text; otherwise return the value unchanged.
 
-    ``encode`` is fed a copy with non-Latin-1 characters removed so it can never
-    raise; the guard then rejects such values anyway.
+    The re-encoding sits inside the ``when`` branch, so it only runs for the
+    few values that hold ``Ã`` (the guard short-circuits on ``contains``), and
+    the Latin-1 check guarantees ``encode`` never meets a character it cannot
+    map. ``try_validate_utf8`` gives NULL for invalid bytes, which keeps the value.
     """
     c = as_col(c)
-    as_bytes = F.encode(F.regexp_replace(c, _ABOVE_LATIN1, ""), "ISO-8859-1")
-    as_utf8 = as_bytes.cast("string")
-    repairable = c.contains("Ã") & ~c.rlike(_ABOVE_LATIN1) & F.is_valid_utf8(as_utf8)
-    return F.when(repairable, as_utf8).otherwise(c)
+    candidate = c.contains("Ã") & ~c.rlike(_ABOVE_LATIN1)
+    decoded = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(candidate, decoded), c)
 
 
 def repair_mojibake(c, passes: int = 2, drop_circumflex_a: bool = True) -> Column:

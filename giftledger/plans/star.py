@@ -21,7 +21,14 @@ from giftledger.plans.common import (
     read_raw,
     run_timestamp,
 )
-from giftledger.sources.tables import materialize, read_table, scratch_folder, table_path, write_table
+from giftledger.sources.tables import (
+    materialize,
+    read_table,
+    row_counts,
+    scratch_folder,
+    table_path,
+    write_table,
+)
 
 
 def build_star_schema_tables(raw: DataFrame, out_root: str,
@@ -38,16 +45,18 @@ def build_star_schema_tables(raw: DataFrame, out_root: str,
     total = raw.count()
     distinct = keyed.count()
 
+    # recipients and events are bounded dimensions: one sorted file each
     write_table(ST.recipients(keyed), table_path(out_root, RECIPIENTS),
-                layout=["recipient_id"] if layout else None)
+                layout=["recipient_id"] if layout else None, bounded=True)
     write_table(ST.contributors(keyed), table_path(out_root, CONTRIBUTORS))
-    write_table(ST.electoral_events(keyed), table_path(out_root, EVENTS))
+    write_table(ST.electoral_events(keyed), table_path(out_root, EVENTS),
+                layout=["electoral_event_key"] if layout else None, bounded=True)
     write_table(ST.contributions(keyed, ts), table_path(out_root, CONTRIBUTIONS),
                 layout=["contribution_received_date"] if layout else None)
 
     report = {"raw_rows": total, "distinct_rows": distinct, "duplicates_removed": total - distinct}
-    for name in (RECIPIENTS, CONTRIBUTORS, EVENTS, CONTRIBUTIONS):
-        report[name] = read_table(spark, out_root, name).count()
+    report.update(row_counts({name: read_table(spark, out_root, name)
+                              for name in (RECIPIENTS, CONTRIBUTORS, EVENTS, CONTRIBUTIONS)}))
     log.info("star schema written to %s: %s", out_root, report)
     return report
 

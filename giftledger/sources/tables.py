@@ -31,16 +31,24 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def laid_out(df: DataFrame, keys) -> DataFrame:
-    """Range-partition and sort by ``keys`` so readers can skip row groups."""
+def laid_out(df: DataFrame, keys, bounded: bool = False) -> DataFrame:
+    """Order rows by ``keys`` so readers can skip files and row groups.
+
+    A table that grows with the data is range-partitioned (parallel, sampled
+    boundaries). A table of bounded size (a summary, a small dimension) is
+    written as one sorted file: one small shuffle, no sampling job.
+    """
     if not keys:
         return df
+    if bounded:
+        return df.repartition(1).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_table(df: DataFrame, path: str, layout=None, partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, layout=None, partition_by=None,
+                bounded: bool = False) -> None:
     """Replace the table at ``path`` (data and schema)."""
-    w = laid_out(df, layout).write.mode("overwrite")
+    w = laid_out(df, layout, bounded).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -51,6 +59,17 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def row_counts(tables: dict) -> dict:
+    """Row counts of several tables (name → DataFrame) in one Spark job."""
+    from functools import reduce
+
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+             for name, df in tables.items()]
+    if not parts:
+        return {}
+    return {r["t"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -76,12 +95,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_SIZE_CHECKS: dict = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
     DataFrame is returned and Spark plans a shuffle join (adaptive execution
-    may still pick a broadcast from real sizes at run time).
+    may still pick a broadcast from real sizes at run time). A check is
+    remembered for the same plan over the same input files, so a run that
+    joins one dimension many times counts it once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    small = _SIZE_CHECKS.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            if len(_SIZE_CHECKS) > 1024:
+                _SIZE_CHECKS.clear()
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
