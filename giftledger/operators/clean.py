@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions import standardize as S
-from giftledger.functions.text import strip_bom, undo_latin1_once
+from giftledger.functions.text import (
+    canonicalize_label,
+    repair_montreal_variants,
+    replace_garbled_literals,
+    strip_bom,
+    undo_latin1_once,
+)
 from giftledger.schemas import (
     AMOUNT_COLUMNS,
     LINEAGE_COLUMNS,
@@ -30,13 +36,13 @@ from giftledger.schemas import (
 MAX_RANKED_FILES = 200_000
 
 
-def _lineage_ranks(raw: DataFrame) -> DataFrame:
-    """Distinct (file, load time) pairs numbered in ascending order.
+def _lineage_pairs(raw: DataFrame) -> DataFrame:
+    """Distinct (file, load time) pairs: one row per landing file."""
+    return raw.select(*LINEAGE_COLUMNS).distinct()
 
-    The set is small (one row per landing file), so the numbering window runs
-    on that set alone, never on the filing rows.
-    """
-    pairs = raw.select(*LINEAGE_COLUMNS).distinct()
+
+def _lineage_ranks(pairs: DataFrame) -> DataFrame:
+    """The pairs numbered in ascending order; run only on a checked, small set."""
     order = Window.orderBy(*[F.col(c) for c in LINEAGE_COLUMNS])
     return pairs.withColumn("_lineage_rank", F.row_number().over(order))
 
@@ -55,13 +61,13 @@ def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     aggregate; when there are too many files for that, the lineage struct
     itself is kept with ``min`` (a sort-based aggregate).
     """
-    ranks = _lineage_ranks(raw)
-    if ranks.limit(MAX_RANKED_FILES + 1).count() > MAX_RANKED_FILES:
+    pairs = _lineage_pairs(raw)
+    if pairs.limit(MAX_RANKED_FILES + 1).count() > MAX_RANKED_FILES:
         lineage = F.min(F.struct(*[F.col(c) for c in LINEAGE_COLUMNS])).alias("_lineage")
         return raw.groupBy(*columns).agg(lineage).select(
             *columns, *[F.col(f"_lineage.{c}").alias(c) for c in LINEAGE_COLUMNS]
         )
-    ranks = F.broadcast(ranks)
+    ranks = F.broadcast(_lineage_ranks(pairs))
     ranked = raw.join(ranks, list(LINEAGE_COLUMNS))
     kept = ranked.groupBy(*columns).agg(F.min("_lineage_rank").alias("_lineage_rank"))
     return kept.join(ranks, "_lineage_rank").select(*columns, *LINEAGE_COLUMNS)
@@ -111,9 +117,33 @@ def derive_measures(df: DataFrame) -> DataFrame:
     return df.withColumns({"total_amount": total, "fiscal_year": F.year("fiscal_election_date")})
 
 
-def clean_rows(dedup: DataFrame, passes: int = 2, drop_circumflex_a: bool = True) -> DataFrame:
-    """All cleaning steps after deduplication, in the scheduled order."""
+# Columns that get the opt-in literal replacements of garbled é, è and É.
+LITERAL_REPAIR_COLUMNS = ("political_party_of_recipient", "electoral_district", "recipient",
+                          "recipient_last_name", "electoral_event")
+
+
+def apply_optional_repairs(df: DataFrame, literals: bool = False, party_labels: bool = False,
+                           montreal: bool = False) -> DataFrame:
+    """Opt-in repairs: literal replacements, canonical party labels, Montréal spellings."""
+    if literals:
+        df = df.withColumns({c: replace_garbled_literals(c) for c in LITERAL_REPAIR_COLUMNS})
+    if party_labels:
+        df = df.withColumn("political_party_of_recipient",
+                           canonicalize_label("political_party_of_recipient"))
+    if montreal:
+        df = df.withColumn("contributor_city", repair_montreal_variants("contributor_city"))
+    return df
+
+
+def clean_rows(dedup: DataFrame, passes: int = 2, drop_circumflex_a: bool = True,
+               literals: bool = False, party_labels: bool = False,
+               montreal: bool = False) -> DataFrame:
+    """All cleaning steps after deduplication, in the scheduled order.
+
+    The three opt-in repairs, when asked for, run right after the text repair.
+    """
     df = repair_text_columns(dedup, passes=passes, drop_circumflex_a=drop_circumflex_a)
+    df = apply_optional_repairs(df, literals, party_labels, montreal)
     df = df.withColumn("political_entity", strip_bom("political_entity"))
     df = standardize_address(df)
     df = df.withColumns({c: S.nullify_sentinels(c) for c in SENTINEL_COLUMNS})
@@ -123,9 +153,10 @@ def clean_rows(dedup: DataFrame, passes: int = 2, drop_circumflex_a: bool = True
     return df.select(*SOURCE_COLUMNS, *LINEAGE_COLUMNS, "total_amount", "fiscal_year")
 
 
-def clean_filing_rows(raw: DataFrame, passes: int = 2, drop_circumflex_a: bool = True) -> DataFrame:
+def clean_filing_rows(raw: DataFrame, passes: int = 2, drop_circumflex_a: bool = True,
+                      **optional_repairs) -> DataFrame:
     """Deduplicate, then clean raw filing rows (lazy; see ``plans.star``)."""
-    return clean_rows(drop_exact_duplicates(raw), passes, drop_circumflex_a)
+    return clean_rows(drop_exact_duplicates(raw), passes, drop_circumflex_a, **optional_repairs)
 
 
 def duplicate_counts(raw: DataFrame, dedup: DataFrame) -> dict:

@@ -76,10 +76,14 @@ def donor_year_totals(contributions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def shared_addresses(contributors: DataFrame) -> DataFrame:
-    """Per (postal code, city), NULL equal to NULL: more than one distinct name?"""
-    name = F.col("contributor_name")
+    """Per (postal code, city), NULL equal to NULL: more than one distinct name?
+
+    ``count(DISTINCT)`` first shuffles on (address, name), so the names of one
+    very large address (all donors without an address) spread over many
+    tasks before the per-address count.
+    """
     return contributors.groupBy("contributor_postal_code", "contributor_city").agg(
-        F.coalesce(F.min(name) < F.max(name), F.lit(False)).alias("is_shared_address")
+        (F.count_distinct("contributor_name") > 1).alias("is_shared_address")
     )
 
 

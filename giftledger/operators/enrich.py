@@ -41,6 +41,16 @@ def with_contributor(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS)
     return df.join(dim, "contributor_key", "left")
 
 
+def with_contributor_for_few(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS) -> DataFrame:
+    """Add donor attributes to a result with a known small number of rows
+    (a top-k). The donor table is first cut down to the result's keys with a
+    semi-join against a broadcast of those keys, so the donor dimension is
+    never shuffled or broadcast whole."""
+    keys = F.broadcast(df.select("contributor_key").distinct())
+    dim = contributors.select("contributor_key", *attrs).join(keys, "contributor_key", "left_semi")
+    return df.join(F.broadcast(dim), "contributor_key", "left")
+
+
 ENRICHED_COLUMNS = (
     "contribution_id",
     "recipient_id",

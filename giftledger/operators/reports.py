@@ -115,7 +115,7 @@ def top_contributor_rows(inp: ReportInputs) -> DataFrame:
     fact = E.fact_with_year_party(inp.contributions, inp.events, inp.recipients,
                                   ["contributor_key", "monetary_amount", "total_amount"],
                                   attrs=("political_party",))
-    top = A.top_contributors(A.donor_summary(fact, inp.contributors), TOP_CONTRIBUTORS_PER_YEAR)
+    top = A.top_contributors(fact, inp.contributors, TOP_CONTRIBUTORS_PER_YEAR)
     return E.filter_years(top, inp.years)
 
 
@@ -321,7 +321,7 @@ def contributor_scatter(inp: ReportInputs) -> DataFrame:
                      & (F.col("contribution_count") <= r.scatter_max_count))
     top = ranked(kept, r.top_scatter,
                  [F.col("total_amount").desc(), F.col("contributor_key").asc()], "donor_rank")
-    top = _with_name(top, inp).withColumn(
+    top = E.with_contributor_for_few(top, inp.contributors, ["contributor_name"]).withColumn(
         "avg_amount", exact_mean("total_amount", "contribution_count").cast("decimal(23,2)"))
     return top.select("donor_rank", "contributor_key", "contributor_name", "total_amount",
                       "contribution_count", "avg_amount")

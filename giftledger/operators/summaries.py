@@ -150,12 +150,28 @@ def top_per_year(df: DataFrame, n: int = TOP_CONTRIBUTORS_PER_YEAR,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def top_contributors(summary: DataFrame, n: int = TOP_CONTRIBUTORS_PER_YEAR) -> DataFrame:
-    return top_per_year(summary, n)
+def top_contributors(fact: DataFrame, contributors: DataFrame,
+                     n: int = TOP_CONTRIBUTORS_PER_YEAR) -> DataFrame:
+    """The ``n`` largest donors of each fiscal year with their donor attributes.
+
+    Ranking runs on the aggregated donor-years; only the kept rows (at most
+    ``n`` per year) are joined to the donor dimension.
+    """
+    from giftledger.operators.enrich import with_contributor_for_few
+
+    top = top_per_year(donor_year_parties(fact), n)
+    return with_contributor_for_few(top, contributors).withColumn(
+        "parties_contributed_to", F.concat_ws(", ", "parties"))
 
 
-def reconcile_totals(party: DataFrame, year: DataFrame, tolerance: str = "0.01") -> DataFrame:
-    """Party totals summed per year against the annual totals (inner join on year)."""
+def reconcile_totals(party: DataFrame, year: DataFrame, tolerance: str = "0.01",
+                     include_missing: bool = False) -> DataFrame:
+    """Party totals summed per year against the annual totals.
+
+    By default only years present on both sides are compared (inner join).
+    With ``include_missing`` a year found on one side only is reported too,
+    with a NULL total and ``passed`` false.
+    """
     p = party.where(F.col("fiscal_year").isNotNull()).groupBy("fiscal_year").agg(
         F.sum("total_amount").alias("party_total")
     )
@@ -163,10 +179,11 @@ def reconcile_totals(party: DataFrame, year: DataFrame, tolerance: str = "0.01")
         "fiscal_year", F.col("total_amount").alias("year_total")
     )
     diff = F.abs(F.col("party_total") - F.col("year_total"))
-    return p.join(y, "fiscal_year", "inner").select(
+    passed = F.coalesce(diff <= F.lit(tolerance).cast("decimal(3,2)"), F.lit(False))
+    return p.join(y, "fiscal_year", "full" if include_missing else "inner").select(
         "fiscal_year",
         "party_total",
         "year_total",
         diff.alias("difference"),
-        (diff <= F.lit(tolerance).cast("decimal(3,2)")).alias("passed"),
+        passed.alias("passed"),
     )

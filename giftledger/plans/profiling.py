@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftledger.functions import standardize as S
 from giftledger.functions import text as TX
 from giftledger.operators import profile as P
+from giftledger.operators.clean import LITERAL_REPAIR_COLUMNS
 from giftledger.plans.common import (
     CONTRIBUTIONS,
     CONTRIBUTORS,
@@ -30,9 +31,6 @@ from giftledger.schemas import (
 )
 from giftledger.sources.tables import read_table
 
-# Columns that get the opt-in literal replacements.
-LITERAL_REPAIR_COLUMNS = ("political_party_of_recipient", "electoral_district", "recipient",
-                          "recipient_last_name", "electoral_event")
 
 
 # --- profiles ------------------------------------------------------------------------

@@ -159,3 +159,25 @@ def test_checks_are_logged_before_failing(spark):
     log = read_log(spark, log_path)
     assert log.count() == 4 and "note" in log.columns
     assert log.where(F.col("note").isNull()).count() == 3
+
+
+def test_reconcile_reports_missing_years_when_asked(spark):
+    party = spark.createDataFrame([(2025, Decimal("1.00"))], "fiscal_year int, total_amount decimal(14,2)")
+    year = spark.createDataFrame([(2025, Decimal("1.00")), (2026, Decimal("2.00"))],
+                                 "fiscal_year int, total_amount decimal(14,2)")
+    rows = {r.fiscal_year: r.passed for r in A.reconcile_totals(party, year, include_missing=True).collect()}
+    assert rows == {2025: True, 2026: False}
+
+
+def test_optional_repairs(spark):
+    from giftledger.operators.clean import apply_optional_repairs
+
+    # made-up garbled spellings
+    df = spark.createDataFrame([("Bloc QuÃ©bÃ©cois", "QuÃ©bec", "montr?al")],
+                               "political_party_of_recipient string, electoral_district string, contributor_city string")
+    df = df.withColumns({"recipient": F.lit(None).cast("string"), "recipient_last_name": F.lit(None).cast("string"),
+                         "electoral_event": F.lit(None).cast("string")})
+    row = apply_optional_repairs(df, literals=True, party_labels=True, montreal=True).first()
+    assert (row.political_party_of_recipient, row.electoral_district, row.contributor_city) == (
+        "Bloc Québécois", "Québec", "MONTRÉAL")
+    assert apply_optional_repairs(df).first().contributor_city == "montr?al"
