@@ -408,3 +408,56 @@ def frequent_small_donations(inp: ReportInputs) -> DataFrame:
     return _with_name(small, inp).select(
         "contributor_key", "contributor_name", "political_party", "fiscal_year",
         "contribution_count", "avg_amount", "total_amount")
+
+
+# --- further views ---------------------------------------------------------------------------
+
+def province_year_trend(inp: ReportInputs) -> DataFrame:
+    """Per donor province and fiscal year: money, distinct donors and the change
+    from the province's previous fiscal year (all years; NULL years left out)."""
+    fact = inp.fact(["contributor_key", "total_amount"], years=False).where(
+        F.col("fiscal_year").isNotNull())
+    per = fact.groupBy("contributor_key", "fiscal_year").agg(F.sum("total_amount").alias("_total"))
+    per = label_missing(E.with_contributor(per, inp.contributors, ["contributor_province"]))
+    cur = per.groupBy("contributor_province", "fiscal_year").agg(
+        F.sum("_total").cast("decimal(24,2)").alias("total_amount"),
+        F.count(F.lit(1)).alias("unique_contributors"),
+    )
+    prev = cur.select(F.col("contributor_province").alias("_p"), (F.col("fiscal_year") + 1).alias("_y"),
+                      F.col("total_amount").alias("previous_year_total"))
+    joined = cur.join(prev, (F.col("contributor_province") == F.col("_p"))
+                      & (F.col("fiscal_year") == F.col("_y")), "left")
+    return joined.select(
+        "contributor_province", "fiscal_year", "total_amount", "unique_contributors",
+        "previous_year_total",
+        (F.col("total_amount") - F.col("previous_year_total")).cast("decimal(25,2)").alias("change_amount"),
+    )
+
+
+def donor_retention(inp: ReportInputs) -> DataFrame:
+    """Per party and fiscal year: donors who gave to the party that year, and how
+    many of them gave to the same party again the next fiscal year."""
+    fact = inp.fact(["contributor_key"], party=True, years=False).where(
+        F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
+    givers = fact.select("contributor_key", "political_party", "fiscal_year").distinct()
+    again = givers.select("contributor_key", "political_party",
+                          (F.col("fiscal_year") - 1).alias("fiscal_year"), F.lit(True).alias("_again"))
+    joined = givers.join(again, ["contributor_key", "political_party", "fiscal_year"], "left")
+    agg = joined.groupBy("political_party", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("donor_count"),
+        F.count_if(F.coalesce("_again", F.lit(False))).alias("retained_count"),
+    )
+    return agg.withColumn("retention_pct",
+                          percent("retained_count", "donor_count").cast("decimal(5,2)"))
+
+
+def early_receipts(inp: ReportInputs) -> DataFrame:
+    """Per fiscal year: gifts received before that fiscal year began, against all gifts."""
+    fact = inp.fact(["contribution_received_date", "total_amount"]).where(
+        F.col("fiscal_year").isNotNull())
+    early = F.year("contribution_received_date") < F.col("fiscal_year")
+    return fact.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("contribution_count"),
+        F.count_if(early).alias("early_count"),
+        F.sum(F.when(early, F.col("total_amount"))).cast("decimal(23,2)").alias("early_amount"),
+    )

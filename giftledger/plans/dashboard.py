@@ -435,3 +435,56 @@ SELECT g.contributor_key, c.contributor_name, g.political_party, g.fiscal_year,
 FROM g {_DONOR.format(t='g')}
 WHERE g.contribution_count >= 10 AND g.s < 100.00 * g.contribution_count
 """
+
+
+def province_year_trend(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Donor provinces year over year: money, donors and change from the previous year."""
+    return R.province_year_trend(_inp(spark, root, years))
+
+
+def donor_retention(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Share of each party's donors of a fiscal year who give to it again the next year."""
+    return R.donor_retention(_inp(spark, root, years))
+
+
+def early_receipts(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Gifts received before their fiscal year began, per fiscal year."""
+    return R.early_receipts(_inp(spark, root, years))
+
+
+PROVINCE_YEAR_TREND_SQL = f"""
+WITH {ENRICHED_CTE},
+g AS (SELECT coalesce(contributor_province, 'Unknown') AS contributor_province, fiscal_year,
+             CAST(sum(total_amount) AS DECIMAL(24,2)) AS total_amount,
+             count(DISTINCT contributor_key) AS unique_contributors
+      FROM fd WHERE fiscal_year IS NOT NULL GROUP BY 1, 2)
+SELECT g.contributor_province, g.fiscal_year, g.total_amount, g.unique_contributors,
+       p.total_amount AS previous_year_total,
+       CAST(g.total_amount - p.total_amount AS DECIMAL(25,2)) AS change_amount
+FROM g LEFT JOIN g p ON g.contributor_province = p.contributor_province
+                    AND p.fiscal_year = g.fiscal_year - 1
+"""
+
+DONOR_RETENTION_SQL = f"""
+WITH {FACT_CTE},
+d AS (SELECT DISTINCT contributor_key, political_party, fiscal_year FROM f
+      WHERE political_party IS NOT NULL AND fiscal_year IS NOT NULL),
+g AS (SELECT d.political_party, d.fiscal_year, count(*) AS donor_count,
+             count(n.contributor_key) AS retained_count
+      FROM d LEFT JOIN d n ON n.contributor_key = d.contributor_key
+                          AND n.political_party = d.political_party
+                          AND n.fiscal_year = d.fiscal_year + 1
+      GROUP BY 1, 2)
+SELECT *, CAST({pct_2dp('CAST(retained_count AS DECIMAL(20,2))', 'CAST(donor_count AS DECIMAL(20,2))')}
+               AS DECIMAL(5,2)) AS retention_pct
+FROM g
+"""
+
+EARLY_RECEIPTS_SQL = f"""
+WITH {_YEAR_FACT}
+SELECT fiscal_year, count(*) AS contribution_count,
+       count(*) FILTER (WHERE year(contribution_received_date) < fiscal_year) AS early_count,
+       CAST(sum(total_amount) FILTER (WHERE year(contribution_received_date) < fiscal_year)
+            AS DECIMAL(23,2)) AS early_amount
+FROM f WHERE fiscal_year IS NOT NULL GROUP BY fiscal_year
+"""

@@ -32,6 +32,9 @@ CASES = [
     (D.large_single_contributions, D.LARGE_SINGLE_CONTRIBUTIONS_SQL),
     (D.missing_data_large_donors, D.MISSING_DATA_LARGE_DONORS_SQL),
     (D.frequent_small_donations, D.FREQUENT_SMALL_DONATIONS_SQL),
+    (D.province_year_trend, D.PROVINCE_YEAR_TREND_SQL),
+    (D.donor_retention, D.DONOR_RETENTION_SQL),
+    (D.early_receipts, D.EARLY_RECEIPTS_SQL),
 ]
 
 
