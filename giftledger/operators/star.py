@@ -45,14 +45,19 @@ EVENT_ORDER = ("electoral_event", "fiscal_election_date")
 def smallest_row(df: DataFrame, keys, order) -> DataFrame:
     """Per ``keys``, the values of ``order`` from the smallest row, NULLs last.
 
-    Each column is preceded by its NULL flag inside the struct, so a NULL
-    compares after any value.
+    First the distinct (key, values) combinations are taken with a hash
+    aggregate, which collapses a donor's thousands of gifts to the handful of
+    spellings they were filed under; only those go through the sort-based
+    ``min`` over a struct. Each column is preceded by its NULL flag inside the
+    struct, so a NULL compares after any value.
     """
+    variants = df.select(*keys, *order).distinct()
     fields = []
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(c)]
     best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+    return variants.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 def with_keys(clean: DataFrame) -> DataFrame:
