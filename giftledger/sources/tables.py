@@ -108,7 +108,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     joins one dimension many times counts it once.
     """
     try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+        key = (df.semanticHash(), hash(frozenset(df.inputFiles())), max_rows)
     except Exception:
         key = None
     small = _SIZE_CHECKS.get(key) if key else None
