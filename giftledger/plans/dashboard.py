@@ -17,7 +17,7 @@ from giftledger.plans import gold
 from giftledger.plans.common import Star, log, read_star, run_timestamp
 from giftledger.plans.sql_text import ENRICHED_CTE, FACT_CTE, mean_2dp, pct_2dp
 from giftledger.schemas import PROVINCE_CODES
-from giftledger.sources.tables import row_counts, scratch_folder, table_path, write_table
+from giftledger.sources.tables import row_counts, scratch_folder, table_path, write_tables
 
 
 def inputs(star: Star, years=None, rules: ReportRules = DEFAULT_REPORTS,
@@ -168,12 +168,9 @@ def dashboard_datasets(star: Star, years=None) -> dict:
 def refresh_dashboard(star: Star, out_root: str, years=None) -> DataFrame:
     """Write every dataset under ``out_root``; returns (dataset, row_count) rows."""
     spark = star.contributions.sparkSession
-    written = {}
-    for name, df in dashboard_datasets(star, years).items():
-        path = table_path(out_root, name)
-        write_table(df, path)
-        written[name] = spark.read.parquet(path)
-    counts = row_counts(written)
+    datasets = dashboard_datasets(star, years)
+    write_tables((df, table_path(out_root, name), {}) for name, df in datasets.items())
+    counts = row_counts({name: spark.read.parquet(table_path(out_root, name)) for name in datasets})
     log.info("dashboard datasets written to %s: %s", out_root, counts)
     return spark.createDataFrame(sorted(counts.items()), "dataset string, row_count bigint")
 

@@ -27,7 +27,7 @@ from giftledger.sources.tables import (
     row_counts,
     scratch_folder,
     table_path,
-    write_table,
+    write_tables,
 )
 
 
@@ -46,13 +46,15 @@ def build_star_schema_tables(raw: DataFrame, out_root: str,
     distinct = keyed.count()
 
     # recipients and events are bounded dimensions: one sorted file each
-    write_table(ST.recipients(keyed), table_path(out_root, RECIPIENTS),
-                layout=["recipient_id"] if layout else None, bounded=True)
-    write_table(ST.contributors(keyed), table_path(out_root, CONTRIBUTORS))
-    write_table(ST.electoral_events(keyed), table_path(out_root, EVENTS),
-                layout=["electoral_event_key"] if layout else None, bounded=True)
-    write_table(ST.contributions(keyed, ts), table_path(out_root, CONTRIBUTIONS),
-                layout=["contribution_received_date"] if layout else None)
+    write_tables([
+        (ST.recipients(keyed), table_path(out_root, RECIPIENTS),
+         {"layout": ["recipient_id"] if layout else None, "bounded": True}),
+        (ST.contributors(keyed), table_path(out_root, CONTRIBUTORS), {}),
+        (ST.electoral_events(keyed), table_path(out_root, EVENTS),
+         {"layout": ["electoral_event_key"] if layout else None, "bounded": True}),
+        (ST.contributions(keyed, ts), table_path(out_root, CONTRIBUTIONS),
+         {"layout": ["contribution_received_date"] if layout else None}),
+    ])
 
     report = {"raw_rows": total, "distinct_rows": distinct, "duplicates_removed": total - distinct}
     report.update(row_counts({name: read_table(spark, out_root, name)

@@ -54,6 +54,28 @@ def write_table(df: DataFrame, path: str, layout=None, partition_by=None,
     w.parquet(path)
 
 
+def write_tables(items, max_parallel: int = 4) -> None:
+    """Write several independent tables, submitting up to ``max_parallel``
+    Spark jobs at once so small jobs overlap instead of queueing.
+
+    ``items`` holds ``(df, path, options)`` with ``options`` as for
+    ``write_table``. The first failure is raised after all writes finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if max_parallel <= 1 or len(items) <= 1:
+        for df, path, options in items:
+            write_table(df, path, **options)
+        return
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(write_table, df, path, **options) for df, path, options in items]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append by column name; new columns are allowed (read with ``read_log``)."""
     df.write.mode("append").parquet(path)
