@@ -32,7 +32,13 @@ def run_logged_stages(spark: SparkSession, root: str, out_root: str) -> str:
     return log_path
 
 
+# Column order in which the shared log is reported.
+LOG_REPORT_COLUMNS = ("phase", "check_name", "status", "detail", "checked_at", "run_start")
+
+
 def quality_log_append(spark: SparkSession, root: str) -> DataFrame:
     """The log after one run of every checked stage, starting from an empty log."""
     out = scratch_folder(spark, "quality")
-    return read_log(spark, run_logged_stages(spark, root, out))
+    log_rows = read_log(spark, run_logged_stages(spark, root, out))
+    extra = [c for c in log_rows.columns if c not in LOG_REPORT_COLUMNS]
+    return log_rows.select(*LOG_REPORT_COLUMNS, *extra)
