@@ -82,8 +82,9 @@ def lowest_values(df: DataFrame, columns, n: int = 20) -> DataFrame:
     """The ``n`` lowest distinct values per column, NULL lowest, by code point."""
     vals = unpivot(df, columns).distinct()
     w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-    return vals.withColumn("position", F.row_number().over(w).cast("int")).where(
-        F.col("position") <= n).select("column_name", "value", "position")
+    # filter right on row_number (a partial top-n before the shuffle), then cast
+    kept = vals.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    return kept.select("column_name", "value", F.col("_rn").cast("int").alias("position"))
 
 
 def non_numeric_values(df: DataFrame, columns) -> DataFrame:
