@@ -45,3 +45,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """A folder of tables: the regular sf0.01 copy and the one with odd rows."""
+    return os.path.join(data_root(), request.param)

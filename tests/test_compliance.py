@@ -21,5 +21,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
-    assert compare(query(spark, sf001), sql, sf001) > 0
+def test_matches_reference_sql(spark, tables, query, sql):
+    assert compare(query(spark, tables), sql, tables) > 0

@@ -34,5 +34,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql,columns", CASES, ids=[q.__name__ for q, _, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql, columns):
-    assert compare(query(spark, sf001), sql, sf001, columns) > 0
+def test_matches_reference_sql(spark, tables, query, sql, columns):
+    assert compare(query(spark, tables), sql, tables, columns) > 0
