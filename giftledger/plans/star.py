@@ -22,10 +22,11 @@ from giftledger.plans.common import (
     run_timestamp,
 )
 from giftledger.sources.tables import (
-    materialize,
+    remove_staged,
     read_table,
     row_counts,
     scratch_folder,
+    stage,
     table_path,
     write_tables,
 )
@@ -41,7 +42,16 @@ def build_star_schema_tables(raw: DataFrame, out_root: str,
     """
     spark = raw.sparkSession
     ts = transformed_at or run_timestamp()
-    keyed = materialize(ST.with_keys(C.clean_filing_rows(raw)), "clean_filing_rows")
+    keyed, staged_at = stage(ST.with_keys(C.clean_filing_rows(raw)), "clean_filing_rows")
+    try:
+        report = _write_star(spark, raw, keyed, out_root, ts, layout)
+    finally:
+        remove_staged(spark, staged_at)
+    log.info("star schema written to %s: %s", out_root, report)
+    return report
+
+
+def _write_star(spark, raw: DataFrame, keyed: DataFrame, out_root: str, ts, layout: bool) -> dict:
     total = raw.count()
     distinct = keyed.count()
 
@@ -59,7 +69,6 @@ def build_star_schema_tables(raw: DataFrame, out_root: str,
     report = {"raw_rows": total, "distinct_rows": distinct, "duplicates_removed": total - distinct}
     report.update(row_counts({name: read_table(spark, out_root, name)
                               for name in (RECIPIENTS, CONTRIBUTORS, EVENTS, CONTRIBUTIONS)}))
-    log.info("star schema written to %s: %s", out_root, report)
     return report
 
 

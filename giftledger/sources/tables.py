@@ -111,10 +111,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as a staging table and return a scan of it."""
+    return stage(df, label)[0]
+
+
+def stage(df: DataFrame, label: str):
+    """Write ``df`` as a new staging table; returns (scan of it, its path)."""
     spark = df.sparkSession
     path = scratch_folder(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder made by ``stage`` in this run (and nothing else)."""
+    if "/giftledger/" not in path:
+        raise ValueError(f"{path} is not a staging folder of this library")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
 
 
 _SIZE_CHECKS: dict = {}
