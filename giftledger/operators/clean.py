@@ -157,10 +157,3 @@ def clean_filing_rows(raw: DataFrame, passes: int = 2, drop_circumflex_a: bool =
                       **optional_repairs) -> DataFrame:
     """Deduplicate, then clean raw filing rows (lazy; see ``plans.star``)."""
     return clean_rows(drop_exact_duplicates(raw), passes, drop_circumflex_a, **optional_repairs)
-
-
-def duplicate_counts(raw: DataFrame, dedup: DataFrame) -> dict:
-    """Total, distinct and removed row counts for the stage report."""
-    total = raw.count()
-    distinct = dedup.count()
-    return {"total_rows": total, "distinct_rows": distinct, "duplicates_removed": total - distinct}

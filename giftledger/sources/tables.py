@@ -109,11 +109,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/giftledger/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as a staging table and return a scan of it."""
-    return stage(df, label)[0]
-
-
 def stage(df: DataFrame, label: str):
     """Write ``df`` as a new staging table; returns (scan of it, its path)."""
     spark = df.sparkSession
