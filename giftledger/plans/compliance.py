@@ -49,10 +49,11 @@ def run_compliance_stage(star: Star, out_root: str, log_path: str | None,
     ts = run_ts or run_timestamp()
     started = _dt.datetime.now(_dt.timezone.utc)
     flags = CP.compliance_flags(star.contributions, star.events, star.contributors, ts, rules)
-    write_table(flags, table_path(out_root, FLAGS_TABLE), layout=["fiscal_year", "cap_status"])
+    write_table(flags, table_path(out_root, FLAGS_TABLE), layout=["fiscal_year", "cap_status"],
+                tiebreak="contributor_key")
     written = read_table(spark, out_root, FLAGS_TABLE)
     write_table(CP.disclosure_list(written), table_path(out_root, DISCLOSURE_TABLE),
-                layout=["fiscal_year"])
+                layout=["fiscal_year"], tiebreak="contributor_key")
     disclosure = read_table(spark, out_root, DISCLOSURE_TABLE)
     exposure = CP.over_cap_exposure(written).first()[0]
     log.info("compliance written to %s; over-cap refund exposure %s", out_root, exposure)

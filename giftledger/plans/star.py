@@ -63,7 +63,8 @@ def _write_star(spark, raw: DataFrame, keyed: DataFrame, out_root: str, ts, layo
         (ST.electoral_events(keyed), table_path(out_root, EVENTS),
          {"layout": ["electoral_event_key"] if layout else None, "bounded": True}),
         (ST.contributions(keyed, ts), table_path(out_root, CONTRIBUTIONS),
-         {"layout": ["contribution_received_date"] if layout else None}),
+         {"layout": ["contribution_received_date"] if layout else None,
+          "tiebreak": "contribution_id"}),
     ])
 
     report = {"raw_rows": total, "distinct_rows": distinct, "duplicates_removed": total - distinct}

@@ -61,7 +61,9 @@ def write_year_split(df: DataFrame, columns, headers, out_dir: str, rescue_dir:
     """Write one CSV output per year and the rescued records to ``rescue_dir``."""
     dated = dated_records(df, columns, date_col)
     out = dated.select(*[F.col(c).alias(h) for c, h in zip(columns, headers)], "year")
-    (out.repartition("year").write.mode("errorifexists").options(**_WRITE_OPTIONS)
+    # no shuffle by year: a year can hold a third of all records, so every task
+    # writes its own rows into the year folders
+    (out.write.mode("errorifexists").options(**_WRITE_OPTIONS)
      .option("encoding", encoding).partitionBy("year").csv(out_dir))
     rescued = _with_original_names(rescued_records(df, columns, date_col), columns, headers)
     rescued.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("encoding", encoding).csv(rescue_dir)

@@ -31,24 +31,28 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def laid_out(df: DataFrame, keys, bounded: bool = False) -> DataFrame:
+def laid_out(df: DataFrame, keys, bounded: bool = False, tiebreak=None) -> DataFrame:
     """Order rows by ``keys`` so readers can skip files and row groups.
 
     A table that grows with the data is range-partitioned (parallel, sampled
-    boundaries). A table of bounded size (a summary, a small dimension) is
-    written as one sorted file: one small shuffle, no sampling job.
+    boundaries) on ``keys`` plus ``tiebreak``, a unique column: a key value
+    holding a large share of the rows (one busy date, one fiscal year) is then
+    split over several partitions instead of landing in one task. A table of
+    bounded size (a summary, a small dimension) is written as one sorted file:
+    one small shuffle, no sampling job.
     """
     if not keys:
         return df
+    order = [*keys, *([tiebreak] if tiebreak else [])]
     if bounded:
-        return df.repartition(1).sortWithinPartitions(*keys)
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return df.repartition(1).sortWithinPartitions(*order)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_table(df: DataFrame, path: str, layout=None, partition_by=None,
-                bounded: bool = False) -> None:
+                bounded: bool = False, tiebreak=None) -> None:
     """Replace the table at ``path`` (data and schema)."""
-    w = laid_out(df, layout, bounded).write.mode("overwrite")
+    w = laid_out(df, layout, bounded, tiebreak).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
