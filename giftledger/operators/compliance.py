@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from giftledger.config import DEFAULT_RULES, ComplianceRules
 from giftledger.functions import rules as R
 from giftledger.functions.util import dec, exact_mean
-from giftledger.operators.enrich import fact_with_year
+from giftledger.operators.enrich import DONOR_BROADCAST_ROWS, fact_with_year
+from giftledger.sources.tables import broadcast_if_small
 
 MONEY = "decimal(14,2)"
 
@@ -90,7 +91,9 @@ def shared_addresses(contributors: DataFrame) -> DataFrame:
 def identity_flags(contributors: DataFrame, rules: ComplianceRules = DEFAULT_RULES,
                    keep_columns=()) -> DataFrame:
     """Per donor: non-home province, unknown province, missing name, shared address."""
-    addr = shared_addresses(contributors)
+    # Broadcast the per-address flags when they are few (checked); otherwise a
+    # shuffle join, where adaptive execution splits the one huge address group.
+    addr = broadcast_if_small(shared_addresses(contributors), DONOR_BROADCAST_ROWS)
     c = contributors.alias("c")
     a = addr.alias("a")
     cond = F.col("c.contributor_postal_code").eqNullSafe(F.col("a.contributor_postal_code")) & F.col(
