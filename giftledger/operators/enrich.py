@@ -32,11 +32,10 @@ def with_fiscal_year(fact: DataFrame, events: DataFrame) -> DataFrame:
 def with_recipient(fact: DataFrame, recipients: DataFrame, attrs=RECIPIENT_ATTRS) -> DataFrame:
     """Add recipient attributes; a NULL ``recipient_id`` matches nothing.
 
-    Rows sharing a recipient id are copies of one another, so one per id is
-    kept: a repeated dimension row never repeats a gift.
+    The recipient table holds one row per id (the star build guarantees it),
+    so the join never repeats a gift.
     """
-    dim = (recipients.select("recipient_id", *attrs).where(F.col("recipient_id").isNotNull())
-           .dropDuplicates(["recipient_id"]))
+    dim = recipients.select("recipient_id", *attrs).where(F.col("recipient_id").isNotNull())
     return fact.join(broadcast_if_small(dim, SMALL_DIMENSION_ROWS), "recipient_id", "left")
 
 
