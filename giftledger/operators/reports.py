@@ -47,6 +47,25 @@ class ReportInputs:
     years: tuple | None = None
     rules: ReportRules = field(default_factory=lambda: DEFAULT_REPORTS)
     limits: FederalLimits = field(default_factory=lambda: DEFAULT_LIMITS)
+    # Pre-aggregated gifts (see ``gift_cube``); None means read the fact itself.
+    cube: DataFrame | None = None
+
+    def gifts(self, years: bool = True) -> DataFrame:
+        """Gifts with fiscal year, party and district, ``gift_count`` and amount sums.
+
+        Either the pre-aggregated cube (one row per donor, recipient and event)
+        or the fact itself with ``gift_count`` = 1; reports sum ``gift_count``
+        and the amounts, so both give the same results.
+        """
+        if self.cube is not None:
+            df = self.cube
+        else:
+            df = E.fact_with_year_party(
+                self.contributions, self.events, self.recipients,
+                ["contributor_key", "total_amount", "monetary_amount", "non_monetary_amount"],
+                attrs=("political_party", "electoral_district"),
+            ).withColumn("gift_count", F.lit(1).cast("bigint"))
+        return E.filter_years(df, self.years) if years else df
 
     def fact(self, columns, party: bool = False, years: bool = True) -> DataFrame:
         """Fact columns with fiscal year (and party), filtered to the selected years."""
@@ -61,6 +80,29 @@ class ReportInputs:
         return self.contributors.select("contributor_key", *attrs)
 
 
+def gift_cube(contributions: DataFrame, events: DataFrame, recipients: DataFrame) -> DataFrame:
+    """One row per (donor, recipient, event): gift count and amount sums, with
+    the fiscal year, party and district attached.
+
+    Aggregating first shrinks the fact (repeat gifts, and the few donors with
+    a very large share of all rows, collapse), then the bounded dimensions
+    are joined map-side onto the smaller table.
+    """
+    agg = contributions.groupBy("contributor_key", "recipient_id", "electoral_event_key").agg(
+        F.count(F.lit(1)).alias("gift_count"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("monetary_amount").alias("monetary_amount"),
+        F.sum("non_monetary_amount").alias("non_monetary_amount"),
+    )
+    agg = E.with_fiscal_year(agg, events)
+    return E.with_recipient(agg, recipients, ("political_party", "electoral_district"))
+
+
+def gifts_total() -> Column:
+    """Number of gifts behind the rows being aggregated."""
+    return F.sum("gift_count").cast("bigint")
+
+
 def label_missing(df: DataFrame) -> DataFrame:
     """NULL district → national label; NULL province → Unknown."""
     out = df
@@ -91,10 +133,10 @@ def _with_name(df: DataFrame, inp: ReportInputs) -> DataFrame:
 # --- RP1–RP5: summaries, filtered -------------------------------------------------
 
 def top_districts(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"], party=True)
+    fact = inp.gifts()
     agg = fact.where(F.col("electoral_district").isNotNull()).groupBy("electoral_district").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"),
-        F.count(F.lit(1)).alias("contribution_count"),
+        gifts_total().alias("contribution_count"),
         F.count_distinct("contributor_key").alias("unique_contributors"),
     )
     out = ranked(agg, inp.rules.top_districts,
@@ -104,7 +146,7 @@ def top_districts(inp: ReportInputs) -> DataFrame:
 
 
 def party_share(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["total_amount"], party=True)
+    fact = inp.gifts()
     agg = fact.groupBy("fiscal_year", "political_party").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"))
     return A.share_of_group(agg, "total_amount", "fiscal_year", "pct_share")
@@ -112,10 +154,7 @@ def party_share(inp: ReportInputs) -> DataFrame:
 
 def top_contributor_rows(inp: ReportInputs) -> DataFrame:
     """Top contributors per fiscal year (all years ranked, then the selection)."""
-    fact = E.fact_with_year_party(inp.contributions, inp.events, inp.recipients,
-                                  ["contributor_key", "monetary_amount", "total_amount"],
-                                  attrs=("political_party",))
-    top = A.top_contributors(fact, inp.contributors, TOP_CONTRIBUTORS_PER_YEAR)
+    top = A.top_contributors(inp.gifts(years=False), inp.contributors, TOP_CONTRIBUTORS_PER_YEAR)
     return E.filter_years(top, inp.years)
 
 
@@ -166,7 +205,7 @@ def contribution_curve(inp: ReportInputs) -> DataFrame:
 
 def party_year_comparison(inp: ReportInputs) -> DataFrame:
     """All years, ignoring the selection; previous year matched exactly (year − 1)."""
-    fact = inp.fact(["total_amount"], party=True, years=False)
+    fact = inp.gifts(years=False)
     cur = fact.where(F.col("fiscal_year").isNotNull()).groupBy("political_party", "fiscal_year").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"))
     prev = cur.select(F.col("political_party").alias("_p"), (F.col("fiscal_year") + 1).alias("_y"),
@@ -180,7 +219,7 @@ def party_year_comparison(inp: ReportInputs) -> DataFrame:
 
 
 def party_monetary_split(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["monetary_amount", "non_monetary_amount", "total_amount"], party=True)
+    fact = inp.gifts()
     return fact.groupBy("political_party").agg(
         F.sum("monetary_amount").cast("decimal(22,2)").alias("total_monetary"),
         F.sum("non_monetary_amount").cast("decimal(22,2)").alias("total_non_monetary"),
@@ -213,8 +252,13 @@ def non_monetary_pct(inp: ReportInputs) -> DataFrame:
 def district_anomalies(inp: ReportInputs) -> DataFrame:
     """District-year-party groups funded by a single donor or with a high average."""
     r = inp.rules
-    fact = inp.fact(["contributor_key", "monetary_amount", "total_amount"], party=True)
-    agg = A.by_district(fact).where(F.col("electoral_district").isNotNull())
+    fact = inp.gifts().where(F.col("electoral_district").isNotNull())
+    agg = fact.groupBy("electoral_district", "fiscal_year", "political_party").agg(
+        F.sum("monetary_amount").cast("decimal(14,2)").alias("total_monetary"),
+        F.sum("total_amount").cast("decimal(14,2)").alias("total_amount"),
+        gifts_total().alias("contribution_count"),
+        F.count_distinct("contributor_key").alias("unique_contributors"),
+    )
     avg = exact_mean("total_amount", "unique_contributors").cast("decimal(24,2)")
     agg = agg.withColumn("avg_per_contributor", avg)
     flag = (
@@ -240,9 +284,8 @@ def anomaly_distribution(inp: ReportInputs) -> DataFrame:
 # --- provinces (donor attribute: aggregate per donor first) ---------------------------------
 
 def _per_donor_party(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"], party=True)
-    per = fact.groupBy("contributor_key", "political_party").agg(
-        F.sum("total_amount").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    per = inp.gifts().groupBy("contributor_key", "political_party").agg(
+        F.sum("total_amount").alias("_total"), gifts_total().alias("_n"))
     return E.with_contributor(per, inp.contributors, ["contributor_province"])
 
 
@@ -256,9 +299,8 @@ def province_by_party(inp: ReportInputs) -> DataFrame:
 
 
 def province_top10(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"])
-    per = fact.groupBy("contributor_key").agg(F.sum("total_amount").alias("_total"),
-                                              F.count(F.lit(1)).alias("_n"))
+    per = inp.gifts().groupBy("contributor_key").agg(F.sum("total_amount").alias("_total"),
+                                                     gifts_total().alias("_n"))
     per = label_missing(E.with_contributor(per, inp.contributors, ["contributor_province"]))
     agg = per.groupBy("contributor_province").agg(
         F.sum("_total").cast("decimal(24,2)").alias("total_amount"),
@@ -283,9 +325,8 @@ def party_province_matrix(inp: ReportInputs) -> DataFrame:
 # --- donors ---------------------------------------------------------------------------------
 
 def _per_donor(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"])
-    return fact.groupBy("contributor_key").agg(
-        F.sum("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("contribution_count"))
+    return inp.gifts().groupBy("contributor_key").agg(
+        F.sum("total_amount").alias("total_amount"), gifts_total().alias("contribution_count"))
 
 
 def contributor_frequency(inp: ReportInputs) -> DataFrame:
@@ -330,7 +371,7 @@ def contributor_scatter(inp: ReportInputs) -> DataFrame:
 # --- federal limit and pattern flags ------------------------------------------------------
 
 def over_limit_contributors(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"], party=True)
+    fact = inp.gifts()
     fact = fact.where(F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
     agg = fact.groupBy("contributor_key", "political_party", "fiscal_year").agg(
         F.sum("total_amount").cast("decimal(23,2)").alias("party_total"))
@@ -352,7 +393,7 @@ def over_limit_summary(inp: ReportInputs) -> DataFrame:
 
 
 def high_total_across_parties(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"], party=True)
+    fact = inp.gifts()
     agg = fact.where(F.col("fiscal_year").isNotNull()).groupBy("contributor_key", "fiscal_year").agg(
         F.sum("total_amount").cast("decimal(23,2)").alias("grand_total"),
         F.count_distinct("political_party").alias("parties_count"),
@@ -375,7 +416,7 @@ def large_single_contributions(inp: ReportInputs) -> DataFrame:
 
 
 def missing_data_large_donors(inp: ReportInputs) -> DataFrame:
-    fact = inp.fact(["contributor_key", "total_amount"])
+    fact = inp.gifts()
     agg = fact.groupBy("contributor_key", "fiscal_year").agg(
         F.sum("total_amount").cast("decimal(23,2)").alias("total_amount"))
     big = agg.where(F.col("total_amount") > dec(inp.rules.missing_data_min_total))
@@ -394,10 +435,10 @@ def missing_data_large_donors(inp: ReportInputs) -> DataFrame:
 
 def frequent_small_donations(inp: ReportInputs) -> DataFrame:
     r = inp.rules
-    fact = inp.fact(["contributor_key", "total_amount"], party=True)
+    fact = inp.gifts()
     fact = fact.where(F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
     agg = fact.groupBy("contributor_key", "political_party", "fiscal_year").agg(
-        F.count(F.lit(1)).alias("contribution_count"),
+        gifts_total().alias("contribution_count"),
         F.sum("total_amount").cast("decimal(23,2)").alias("total_amount"),
     )
     # exact mean < max_avg  ⇔  total < max_avg × count (no rounding involved)
@@ -415,8 +456,7 @@ def frequent_small_donations(inp: ReportInputs) -> DataFrame:
 def province_year_trend(inp: ReportInputs) -> DataFrame:
     """Per donor province and fiscal year: money, distinct donors and the change
     from the province's previous fiscal year (all years; NULL years left out)."""
-    fact = inp.fact(["contributor_key", "total_amount"], years=False).where(
-        F.col("fiscal_year").isNotNull())
+    fact = inp.gifts(years=False).where(F.col("fiscal_year").isNotNull())
     per = fact.groupBy("contributor_key", "fiscal_year").agg(F.sum("total_amount").alias("_total"))
     per = label_missing(E.with_contributor(per, inp.contributors, ["contributor_province"]))
     cur = per.groupBy("contributor_province", "fiscal_year").agg(
@@ -437,7 +477,7 @@ def province_year_trend(inp: ReportInputs) -> DataFrame:
 def donor_retention(inp: ReportInputs) -> DataFrame:
     """Per party and fiscal year: donors who gave to the party that year, and how
     many of them gave to the same party again the next fiscal year."""
-    fact = inp.fact(["contributor_key"], party=True, years=False).where(
+    fact = inp.gifts(years=False).where(
         F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
     givers = fact.select("contributor_key", "political_party", "fiscal_year").distinct()
     again = givers.select("contributor_key", "political_party",

@@ -105,12 +105,20 @@ def sorted_set(c: str) -> Column:
     return F.sort_array(F.collect_set(c))
 
 
+def gift_count(df: DataFrame) -> Column:
+    """Number of gifts: rows of the fact, or the sum of ``gift_count`` when the
+    input is pre-aggregated."""
+    if "gift_count" in df.columns:
+        return F.sum("gift_count").cast("bigint").alias("contribution_count")
+    return _count()
+
+
 def donor_year_parties(fact: DataFrame) -> DataFrame:
     """Per donor and fiscal year: sums, gifts and the sorted party set (array)."""
     return fact.groupBy("contributor_key", "fiscal_year").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("total_amount", "total_amount"),
-        _count(),
+        gift_count(fact),
         sorted_set("political_party").alias("parties"),
     )
 

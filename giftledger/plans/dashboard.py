@@ -17,13 +17,20 @@ from giftledger.plans import gold
 from giftledger.plans.common import Star, log, read_star, run_timestamp
 from giftledger.plans.sql_text import ENRICHED_CTE, FACT_CTE, mean_2dp, pct_2dp
 from giftledger.schemas import PROVINCE_CODES
-from giftledger.sources.tables import row_counts, scratch_folder, table_path, write_tables
+from giftledger.sources.tables import (
+    remove_staged,
+    row_counts,
+    scratch_folder,
+    stage,
+    table_path,
+    write_tables,
+)
 
 
 def inputs(star: Star, years=None, rules: ReportRules = DEFAULT_REPORTS,
-           limits: FederalLimits = DEFAULT_LIMITS) -> R.ReportInputs:
+           limits: FederalLimits = DEFAULT_LIMITS, cube: DataFrame | None = None) -> R.ReportInputs:
     return R.ReportInputs(star.contributions, star.contributors, star.recipients, star.events,
-                          tuple(years) if years is not None else None, rules, limits)
+                          tuple(years) if years is not None else None, rules, limits, cube)
 
 
 def _inp(spark: SparkSession, root: str, years=None) -> R.ReportInputs:
@@ -126,9 +133,13 @@ def frequent_small_donations(spark: SparkSession, root: str, years=None) -> Data
     return R.frequent_small_donations(_inp(spark, root, years))
 
 
-def dashboard_datasets(star: Star, years=None) -> dict:
-    """All 27 datasets, by their dashboard names, for one year selection."""
-    inp = inputs(star, years)
+def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) -> dict:
+    """All 27 datasets, by their dashboard names, for one year selection.
+
+    ``cube`` is an optional pre-aggregated gift table (``reports.gift_cube``)
+    that the datasets built on sums and counts read instead of the fact.
+    """
+    inp = inputs(star, years, cube=cube)
     ts = run_timestamp()
 
     def filtered(builder):
@@ -168,8 +179,14 @@ def dashboard_datasets(star: Star, years=None) -> dict:
 def refresh_dashboard(star: Star, out_root: str, years=None) -> DataFrame:
     """Write every dataset under ``out_root``; returns (dataset, row_count) rows."""
     spark = star.contributions.sparkSession
-    datasets = dashboard_datasets(star, years)
-    write_tables((df, table_path(out_root, name), {}) for name, df in datasets.items())
+    # One pass over the fact builds the gift cube; most datasets then read the
+    # cube (one row per donor, recipient and event) instead of the fact.
+    cube, cube_path = stage(R.gift_cube(star.contributions, star.events, star.recipients), "gift_cube")
+    try:
+        datasets = dashboard_datasets(star, years, cube=cube)
+        write_tables((df, table_path(out_root, name), {}) for name, df in datasets.items())
+    finally:
+        remove_staged(spark, cube_path)
     counts = row_counts({name: spark.read.parquet(table_path(out_root, name)) for name in datasets})
     log.info("dashboard datasets written to %s: %s", out_root, counts)
     return spark.createDataFrame(sorted(counts.items()), "dataset string, row_count bigint")

@@ -41,3 +41,22 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, tables, query, sql):
     assert compare(query(spark, tables), sql, tables) > 0
+
+
+def test_refresh_from_gift_cube_matches_single_datasets(spark, tables):
+    """Every dataset written by the refresh (which reads the pre-aggregated gift
+    cube) equals the same dataset computed directly from the fact."""
+    from giftledger.operators import reports as R
+    from giftledger.plans.common import read_star
+    from giftledger.sources.tables import read_table, scratch_folder
+
+    star = read_star(spark, tables)
+    out = scratch_folder(spark, "test-refresh")
+    D.refresh_dashboard(star, out, years=[2025, 2026])
+    direct = D.dashboard_datasets(read_star(spark, tables), years=[2025, 2026])
+    for name, df in direct.items():
+        cols = [c for c in df.columns if c != "_aggregated_at"]
+        got = read_table(spark, out, name)
+        assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
+            map(tuple, df.select(*cols).collect()), key=str), name
+    assert R.gift_cube(star.contributions, star.events, star.recipients).count() <= star.contributions.count()
