@@ -64,7 +64,8 @@ class ReportInputs:
                 self.contributions, self.events, self.recipients,
                 ["contributor_key", "total_amount", "monetary_amount", "non_monetary_amount"],
                 attrs=("political_party", "electoral_district"),
-            ).withColumn("gift_count", F.lit(1).cast("bigint"))
+            ).withColumns({"gift_count": F.lit(1).cast("bigint"),
+                           "monetary_count": F.col("monetary_amount").isNotNull().cast("bigint")})
         return E.filter_years(df, self.years) if years else df
 
     def fact(self, columns, party: bool = False, years: bool = True) -> DataFrame:
@@ -92,6 +93,7 @@ def gift_cube(contributions: DataFrame, events: DataFrame, recipients: DataFrame
         F.count(F.lit(1)).alias("gift_count"),
         F.sum("total_amount").alias("total_amount"),
         F.sum("monetary_amount").alias("monetary_amount"),
+        F.count("monetary_amount").alias("monetary_count"),
         F.sum("non_monetary_amount").alias("non_monetary_amount"),
     )
     agg = E.with_fiscal_year(agg, events)

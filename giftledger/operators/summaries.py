@@ -24,7 +24,12 @@ def _sum(c: str, alias: str, dtype: str = MONEY) -> Column:
     return F.sum(c).cast(dtype).alias(alias)
 
 
-def _mean(c: str, alias: str) -> Column:
+def _mean(c: str, alias: str, df: DataFrame | None = None) -> Column:
+    """Exact mean of non-NULL ``c``; on a pre-aggregated input the count of
+    non-NULL values is the sum of ``<c without _amount>_count``."""
+    count_col = c.replace("_amount", "_count")
+    if df is not None and count_col in df.columns:
+        return exact_mean(F.sum(c), F.sum(count_col)).cast(MONEY).alias(alias)
     return exact_mean(F.sum(c), F.count(c)).cast(MONEY).alias(alias)
 
 
@@ -36,19 +41,29 @@ def _donors() -> Column:
     return F.count_distinct("contributor_key").alias("unique_contributors")
 
 
+def gift_count(df: DataFrame) -> Column:
+    """Number of gifts: rows of the fact, or the sum of ``gift_count`` when the
+    input is pre-aggregated."""
+    if "gift_count" in df.columns:
+        return F.sum("gift_count").cast("bigint").alias("contribution_count")
+    return _count()
+
+
 def stamp(df: DataFrame, run_ts, column: str = "_aggregated_at") -> DataFrame:
     return df.withColumn(column, F.lit(run_ts).cast("timestamp"))
 
 
 def by_party(fact: DataFrame) -> DataFrame:
-    """Per party and fiscal year: three sums, gifts, donors, mean monetary gift."""
+    """Per party and fiscal year: three sums, gifts, donors, mean monetary gift.
+
+    ``fact`` is the fact or the pre-aggregated gift cube (same columns)."""
     return fact.groupBy("political_party", "fiscal_year").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("non_monetary_amount", "total_non_monetary"),
         _sum("total_amount", "total_amount"),
-        _count(),
+        gift_count(fact),
         _donors(),
-        _mean("monetary_amount", "avg_contribution"),
+        _mean("monetary_amount", "avg_contribution", fact),
     )
 
 
@@ -57,7 +72,7 @@ def by_district(fact: DataFrame) -> DataFrame:
     return fact.groupBy("electoral_district", "fiscal_year", "political_party").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("total_amount", "total_amount"),
-        _count(),
+        gift_count(fact),
         _donors(),
     )
 
@@ -78,7 +93,7 @@ def by_contributor_type(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("fiscal_year", "contributor_type").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("total_amount", "total_amount"),
-        _count(),
+        gift_count(fact),
         _donors(),
     )
     return share_of_group(agg, "total_amount", "fiscal_year", "pct_of_total_amount")
@@ -105,14 +120,6 @@ def sorted_set(c: str) -> Column:
     return F.sort_array(F.collect_set(c))
 
 
-def gift_count(df: DataFrame) -> Column:
-    """Number of gifts: rows of the fact, or the sum of ``gift_count`` when the
-    input is pre-aggregated."""
-    if "gift_count" in df.columns:
-        return F.sum("gift_count").cast("bigint").alias("contribution_count")
-    return _count()
-
-
 def donor_year_parties(fact: DataFrame) -> DataFrame:
     """Per donor and fiscal year: sums, gifts and the sorted party set (array)."""
     return fact.groupBy("contributor_key", "fiscal_year").agg(

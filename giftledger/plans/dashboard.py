@@ -143,7 +143,7 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
     ts = run_timestamp()
 
     def filtered(builder):
-        return E.filter_years(builder(star, ts), inp.years)
+        return E.filter_years(builder(star, ts, cube), inp.years)
 
     return {
         "by_party": filtered(gold.summary_by_party),
