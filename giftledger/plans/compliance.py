@@ -238,3 +238,18 @@ SELECT contribution_id, contributor_key, contributor_type, fiscal_year, politica
        recipient_id, total_amount
 FROM fd WHERE contributor_type IS NULL OR contributor_type <> 'Individuals'
 """
+
+COMPLIANCE_CHECKS_SQL = f"""
+WITH f AS ({COMPLIANCE_FLAGS_SQL}),
+d AS ({DISCLOSURE_LIST_SQL}),
+c AS (
+  SELECT 'compliance_flags has rows' AS check_name, (SELECT count(*) FROM f) > 0 AS ok
+  UNION ALL SELECT 'eo_disclosure_list has rows', (SELECT count(*) FROM d) > 0
+  UNION ALL SELECT 'All over_cap donors have refund_amount > 0',
+                   (SELECT count(*) FROM f WHERE cap_status = 'over_cap' AND refund_amount <= 0) = 0
+  UNION ALL SELECT 'No eo_disclosure rows <= $200.00',
+                   (SELECT count(*) FROM d WHERE total_donated_amount <= 200.00) = 0
+  UNION ALL SELECT 'No NULL cap_status', (SELECT count(*) FROM f WHERE cap_status IS NULL) = 0
+)
+SELECT check_name, CASE WHEN ok THEN 'PASS' ELSE 'FAIL' END AS status, 'phase_4' AS phase FROM c
+"""

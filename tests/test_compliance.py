@@ -17,6 +17,7 @@ CASES = [
     (C.flag_priority, C.FLAG_PRIORITY_SQL),
     (C.cap_trend, C.CAP_TREND_SQL),
     (C.ineligible_contributions, C.INELIGIBLE_SQL),
+    (C.compliance_checks, C.COMPLIANCE_CHECKS_SQL),
 ]
 
 
