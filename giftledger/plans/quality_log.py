@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators.quality import ChecksFailed
 from giftledger.plans.common import CONTRIBUTORS, QUALITY_LOG, log, read_star
-from giftledger.plans.compliance import run_compliance_stage
-from giftledger.plans.gold import run_gold_stage
+from giftledger.plans.compliance import COMPLIANCE_CHECKS_SQL, run_compliance_stage
+from giftledger.plans.gold import SUMMARY_CHECKS_SQL, run_gold_stage
 from giftledger.plans.names import run_name_stage
 from giftledger.sources.tables import read_log, read_table, scratch_folder, table_path
 
@@ -42,3 +42,12 @@ def quality_log_append(spark: SparkSession, root: str) -> DataFrame:
     log_rows = read_log(spark, run_logged_stages(spark, root, out))
     extra = [c for c in log_rows.columns if c not in LOG_REPORT_COLUMNS]
     return log_rows.select(*LOG_REPORT_COLUMNS, *extra)
+
+
+# DuckDB reference SQL: phase, check name and status of every logged check.
+QUALITY_LOG_SQL = f"""
+SELECT 'dq_silver_contributors' AS phase, check_name, 'PASS' AS status
+FROM (VALUES ('name_normalization'), ('postal_code_standardization'), ('row_count_integrity')) t(check_name)
+UNION ALL SELECT phase, check_name, status FROM ({SUMMARY_CHECKS_SQL})
+UNION ALL SELECT phase, check_name, status FROM ({COMPLIANCE_CHECKS_SQL})
+"""

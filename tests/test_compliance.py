@@ -24,3 +24,11 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, tables, query, sql):
     assert compare(query(spark, tables), sql, tables) > 0
+
+
+def test_quality_log_matches_reference_sql(spark, tables):
+    from giftledger.plans import quality_log
+
+    log = quality_log.quality_log_append(spark, tables)
+    assert log.columns[:6] == list(quality_log.LOG_REPORT_COLUMNS)
+    assert compare(log, quality_log.QUALITY_LOG_SQL, tables) == 17

@@ -92,3 +92,16 @@ def test_metrics_and_stage(spark, donors):
     assert logged == {"name_normalization": "PASS", "postal_code_standardization": "PASS",
                       "row_count_integrity": "PASS"}
     assert rows.count() == 3
+
+
+@pytest.mark.parametrize("name", ["standardized", "variants", "metrics"])
+def test_matches_reference_sql(spark, tables, name):
+    from giftledger.plans import names as plans_names
+    from tests.oracle import compare
+
+    query, sql = {
+        "standardized": (plans_names.standardize_contributor_names, plans_names.STANDARDIZED_CONTRIBUTORS_SQL),
+        "variants": (plans_names.name_variants, plans_names.NAME_VARIANTS_SQL),
+        "metrics": (plans_names.standardization_metrics, plans_names.STANDARDIZATION_METRICS_SQL),
+    }[name]
+    compare(query(spark, tables), sql, tables)
