@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions.keys import contributor_key, event_key
-from giftledger.schemas import CONTRIBUTION_COLUMNS
+from giftledger.schemas import (
+    CONTRIBUTION_COLUMNS,
+    CONTRIBUTOR_COLUMNS,
+    EVENT_COLUMNS,
+    RECIPIENT_COLUMNS,
+)
 
 RECIPIENT_ORDER = (
     "recipient",
@@ -70,27 +75,20 @@ def with_keys(clean: DataFrame) -> DataFrame:
 def recipients(clean: DataFrame) -> DataFrame:
     """One row per recipient id (NULL ids form one row)."""
     best = smallest_row(clean, ["recipient_id"], RECIPIENT_ORDER)
-    return best.select(
-        "recipient_id",
-        F.col("recipient").alias("recipient_name"),
-        "recipient_last_name",
-        "recipient_first_name",
-        "recipient_middle_initial",
-        "political_entity",
-        F.col("political_party_of_recipient").alias("political_party"),
-        "electoral_district",
-    )
+    renamed = best.withColumnsRenamed({"recipient": "recipient_name",
+                                       "political_party_of_recipient": "political_party"})
+    return renamed.select(*RECIPIENT_COLUMNS)
 
 
 def contributors(keyed: DataFrame) -> DataFrame:
     """One row per contributor key."""
-    return smallest_row(keyed, ["contributor_key"], CONTRIBUTOR_ORDER)
+    return smallest_row(keyed, ["contributor_key"], CONTRIBUTOR_ORDER).select(*CONTRIBUTOR_COLUMNS)
 
 
 def electoral_events(keyed: DataFrame) -> DataFrame:
     """One row per event key, with the fiscal year of its date."""
     best = smallest_row(keyed, ["electoral_event_key"], EVENT_ORDER)
-    return best.withColumn("fiscal_year", F.year("fiscal_election_date"))
+    return best.withColumn("fiscal_year", F.year("fiscal_election_date")).select(*EVENT_COLUMNS)
 
 
 def contributions(keyed: DataFrame, transformed_at: _dt.datetime | None = None) -> DataFrame:

@@ -8,7 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftledger.sources.tables import read_table
+from giftledger.schemas import (
+    CONTRIBUTION_COLUMNS,
+    CONTRIBUTOR_COLUMNS,
+    EVENT_COLUMNS,
+    RAW_SCHEMA,
+    RECIPIENT_COLUMNS,
+)
+from giftledger.sources.tables import read_table, require_columns
 
 log = logging.getLogger("giftledger")
 
@@ -37,17 +44,17 @@ class Star:
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
+    """The four star tables under ``root``, each checked for its declared columns."""
     return Star(
-        contributions=read_table(spark, root, CONTRIBUTIONS),
-        contributors=read_table(spark, root, CONTRIBUTORS),
-        recipients=read_table(spark, root, RECIPIENTS),
-        events=read_table(spark, root, EVENTS),
+        contributions=require_columns(read_table(spark, root, CONTRIBUTIONS), CONTRIBUTION_COLUMNS,
+                                      CONTRIBUTIONS),
+        contributors=require_columns(read_table(spark, root, CONTRIBUTORS), CONTRIBUTOR_COLUMNS,
+                                     CONTRIBUTORS),
+        recipients=require_columns(read_table(spark, root, RECIPIENTS), RECIPIENT_COLUMNS, RECIPIENTS),
+        events=require_columns(read_table(spark, root, EVENTS), EVENT_COLUMNS, EVENTS),
     )
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, RAW_TABLE)
-
-
-class StageFailed(RuntimeError):
-    """A stage's quality checks failed; its check rows were logged first."""
+    """The raw table under ``root``, checked for the 27 source and 2 lineage columns."""
+    return require_columns(read_table(spark, root, RAW_TABLE), RAW_SCHEMA.fieldNames(), RAW_TABLE)

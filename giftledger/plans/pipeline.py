@@ -33,7 +33,6 @@ from giftledger.plans.star import build_star_schema_tables
 from giftledger.sources.landing import ingest_landing
 from giftledger.sources.tables import read_table, table_path
 
-STAGES = ("ingest", "star_schema", "contributor_names", "summaries", "compliance")
 CLEAN_CONTRIBUTORS = "silver_contributors_clean"
 
 

@@ -132,11 +132,3 @@ QUALITY_LOG_COLUMNS = ("check_name", "status", "detail", "checked_at", "phase",
 QUALITY_LOG_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in QUALITY_LOG_COLUMNS]
 )
-
-# Table names of the star schema as stored.
-STAR_TABLES = {
-    "contributions": "silver_contributions",
-    "contributors": "silver_contributors",
-    "recipients": "silver_recipients",
-    "events": "silver_events",
-}

@@ -26,6 +26,14 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
+def require_columns(df: DataFrame, columns, what: str = "table") -> DataFrame:
+    """Fail early, on the driver, when a stage input lacks a declared column."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks column(s) {', '.join(missing)}")
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read an append-only table whose writers may have added columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)
