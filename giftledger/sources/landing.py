@@ -65,22 +65,28 @@ def read_headers(spark: SparkSession, path: str, encoding: str = RAW_ENCODING) -
     return [v if v is not None else "" for v in first]
 
 
-def read_raw_csv(spark: SparkSession, paths, columns, encoding: str = RAW_ENCODING) -> DataFrame:
+def read_raw_csv(spark: SparkSession, paths, columns, encoding: str = RAW_ENCODING,
+                 headers=None) -> DataFrame:
     """Read landing files as one all-string table with the given column names.
 
+    With ``headers`` (the raw header fields), Spark checks the header line of
+    every file against them while reading and fails on a file whose header
+    differs; without, the header line is skipped and columns are positional.
     A short record gets NULL for its missing trailing fields; an empty field
     is NULL. Records that repeat stay.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
+    names = list(headers) if headers is not None else list(columns)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
+    df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("header", "true")
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false" if headers is not None else "true")
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
+    return df.toDF(*columns) if headers is not None else df
 
 
 def add_lineage(df: DataFrame, ingested_at: _dt.datetime) -> DataFrame:
@@ -99,7 +105,7 @@ def load_landing_files(spark: SparkSession, paths, encoding: str = RAW_ENCODING,
     headers = read_headers(spark, sorted(paths)[0], encoding)
     names = normalize_headers(headers)
     ts = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    return add_lineage(read_raw_csv(spark, paths, names, encoding), ts)
+    return add_lineage(read_raw_csv(spark, paths, names, encoding, headers=headers), ts)
 
 
 def ingest_landing(spark: SparkSession, paths, target_path: str,

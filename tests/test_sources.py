@@ -77,3 +77,23 @@ def test_concurrent_writes_and_counts(spark):
                  for i, (n, df) in enumerate(frames.items()))
     counts = row_counts({n: read_log(spark, f"{base}/{n}") for n in frames})
     assert counts == {f"t{i}": i * 10 for i in range(1, 6)}
+
+
+def test_ingest_fails_on_a_file_with_another_header(spark):
+    import os
+
+    from giftledger.sources.landing import load_landing_files
+
+    folder = scratch_folder(spark, "test-headers").replace("file:", "")
+    os.makedirs(folder)
+    # made-up landing files: the second one has its columns in another order
+    files = {"a.csv": "﻿Form ID,Monetary amount\n1,10.00\n",
+             "b.csv": "﻿Monetary amount,Form ID\n20.00,2\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    good = load_landing_files(spark, [os.path.join(folder, "a.csv")])
+    assert [tuple(r)[:2] for r in good.collect()] == [("1", "10.00")]
+    assert good.columns[:2] == ["form_id", "monetary_amount"]
+    with pytest.raises(Exception):
+        load_landing_files(spark, [os.path.join(folder, n) for n in files]).collect()
