@@ -87,8 +87,8 @@ def test_ingest_fails_on_a_file_with_another_header(spark):
     folder = scratch_folder(spark, "test-headers").replace("file:", "")
     os.makedirs(folder)
     # made-up landing files: the second one has its columns in another order
-    files = {"a.csv": "﻿Form ID,Monetary amount\n1,10.00\n",
-             "b.csv": "﻿Monetary amount,Form ID\n20.00,2\n"}
+    files = {"a.csv": "\ufeffForm ID,Monetary amount\n1,10.00\n",
+             "b.csv": "\ufeffMonetary amount,Form ID\n20.00,2\n"}
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write(text)
