@@ -176,6 +176,18 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
     }
 
 
+def register_views(star: Star, years=None, prefix: str = "") -> list:
+    """Register the four star tables and the 27 datasets as temporary views
+    (lazy: nothing runs until a view is queried). Returns the view names."""
+    names = []
+    tables = {"contributions": star.contributions, "contributors": star.contributors,
+              "recipients": star.recipients, "electoral_events": star.events}
+    for name, df in {**tables, **dashboard_datasets(star, years)}.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def refresh_dashboard(star: Star, out_root: str, years=None) -> DataFrame:
     """Write every dataset under ``out_root``; returns (dataset, row_count) rows."""
     spark = star.contributions.sparkSession

@@ -60,3 +60,12 @@ def test_refresh_from_gift_cube_matches_single_datasets(spark, tables):
         assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
             map(tuple, df.select(*cols).collect()), key=str), name
     assert R.gift_cube(star.contributions, star.events, star.recipients).count() <= star.contributions.count()
+
+
+def test_register_views(spark, sf001):
+    from giftledger.plans.common import read_star
+
+    names = D.register_views(read_star(spark, sf001), years=[2025], prefix="t_")
+    assert "t_party_share" in names and "t_contributions" in names and len(names) == 31
+    rows = spark.sql("SELECT DISTINCT fiscal_year FROM t_party_share").collect()
+    assert [r.fiscal_year for r in rows] == [2025]
