@@ -17,7 +17,7 @@ from giftledger.functions.util import as_col
 _ABOVE_LATIN1 = r"[^\x{0000}-\x{00FF}]"
 
 
-def undo_latin1_once(c) -> Column:
+def undo_latin1_once(c, guard: str = "Ã") -> Column:
     """One repair pass: if the text holds ``Ã``, contains only Latin-1
     characters, and those characters taken as bytes are valid UTF-8, return
     that UTF-8 text; otherwise return the value unchanged.
@@ -28,21 +28,24 @@ def undo_latin1_once(c) -> Column:
     map. ``try_validate_utf8`` gives NULL for invalid bytes, which keeps the value.
     """
     c = as_col(c)
-    candidate = c.contains("Ã") & ~c.rlike(_ABOVE_LATIN1)
+    candidate = c.contains(guard) & ~c.rlike(_ABOVE_LATIN1)
     decoded = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
     return F.coalesce(F.when(candidate, decoded), c)
 
 
-def repair_mojibake(c, passes: int = 2, drop_circumflex_a: bool = True) -> Column:
+def repair_mojibake(c, passes: int = 2, drop_circumflex_a: bool = True, guard: str = "Ã") -> Column:
     """Undo double encoding ``passes`` times, then delete every ``Â`` and trim.
 
+    ``guard`` is the character whose presence marks a value as damaged (``Ã``
+    by default; ``Â`` is the other common choice).
+
     Deleting ``Â`` also damages a real ``CHÂTEAUGUAY``; that is the documented
     default because the cleaned names feed the donor keys. Pass
     ``drop_circumflex_a=False`` to keep such letters.
     """
     out = as_col(c)
     for _ in range(passes):
-        out = undo_latin1_once(out)
+        out = undo_latin1_once(out, guard)
     if drop_circumflex_a:
         out = F.replace(out, F.lit("Â"), F.lit(""))
     return F.trim(out)

@@ -74,11 +74,14 @@ def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
 
 
 def repair_text_columns(df: DataFrame, columns=REPAIRED_COLUMNS, passes: int = 2,
-                        drop_circumflex_a: bool = True) -> DataFrame:
+                        drop_circumflex_a: bool = True, guard: str = "Ã") -> DataFrame:
     """Mojibake repair of ``columns``: one projection per pass so each pass is
-    computed once per value, then ``Â`` removed and spaces trimmed."""
+    computed once per value, then ``Â`` removed and spaces trimmed. Pass
+    ``columns=None`` to repair every string column."""
+    if columns is None:
+        columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     for _ in range(passes):
-        df = df.withColumns({c: undo_latin1_once(c) for c in columns})
+        df = df.withColumns({c: undo_latin1_once(c, guard) for c in columns})
     final = {}
     for c in columns:
         v = F.col(c)

@@ -76,38 +76,45 @@ def donor_year_totals(contributions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def shared_addresses(contributors: DataFrame) -> DataFrame:
-    """Per (postal code, city), NULL equal to NULL: more than one distinct name?
-
-    ``count(DISTINCT)`` first shuffles on (address, name), so the names of one
-    very large address (all donors without an address) spread over many
-    tasks before the per-address count.
+def distinct_count_over(df: DataFrame, value: str, by, alias: str) -> DataFrame:
+    """Add the number of distinct non-NULL ``value`` among all rows with the same
+    ``by`` values (NULL equal to NULL).
+
+    Built as an aggregate joined back null-safely instead of a window: the
+    aggregate spreads a huge group over many tasks (its first shuffle includes
+    ``value``), and the join back is a broadcast when the groups are few or a
+    shuffle join whose hot group adaptive execution splits.
     """
-    return contributors.groupBy("contributor_postal_code", "contributor_city").agg(
-        (F.count_distinct("contributor_name") > 1).alias("is_shared_address")
-    )
+    by = list(by)
+    counts = df.groupBy(*by).agg(F.count_distinct(value).alias(alias))
+    counts = broadcast_if_small(counts.select(*[F.col(c).alias(f"_by_{c}") for c in by], alias),
+                                DONOR_BROADCAST_ROWS)
+    cond = None
+    for c in by:
+        eq = F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+        cond = eq if cond is None else cond & eq
+    return df.join(counts, cond, "left").drop(*[f"_by_{c}" for c in by])
+
+
+ADDRESS = ("contributor_postal_code", "contributor_city")
 
 
 def identity_flags(contributors: DataFrame, rules: ComplianceRules = DEFAULT_RULES,
                    keep_columns=()) -> DataFrame:
-    """Per donor: non-home province, unknown province, missing name, shared address."""
-    # Broadcast the per-address flags when they are few (checked); otherwise a
-    # shuffle join, where adaptive execution splits the one huge address group.
-    addr = broadcast_if_small(shared_addresses(contributors), DONOR_BROADCAST_ROWS)
-    c = contributors.alias("c")
-    a = addr.alias("a")
-    cond = F.col("c.contributor_postal_code").eqNullSafe(F.col("a.contributor_postal_code")) & F.col(
-        "c.contributor_city"
-    ).eqNullSafe(F.col("a.contributor_city"))
-    joined = c.join(a, cond, "left")
-    return joined.select(
-        F.col("c.contributor_key").alias("contributor_key"),
-        *[F.col(f"c.{k}").alias(k) for k in keep_columns],
-        R.is_non_home_province(F.col("c.contributor_province"), rules).alias("is_non_ontario"),
-        R.is_province_unknown(F.col("c.contributor_province")).alias("is_province_unknown"),
-        R.is_missing_name(F.col("c.contributor_first_name"), F.col("c.contributor_last_name"))
-        .alias("is_missing_name"),
-        F.coalesce(F.col("a.is_shared_address"), F.lit(False)).alias("is_shared_address"),
+    """Per donor: non-home province, unknown province, missing name, shared address.
+
+    An address is shared when more than one distinct non-NULL name occurs at
+    the same (postal code, city), NULL equal to NULL, so all donors without an
+    address form one (very large) address.
+    """
+    names = distinct_count_over(contributors, "contributor_name", ADDRESS, "_names_at_address")
+    return names.select(
+        "contributor_key",
+        *keep_columns,
+        R.is_non_home_province("contributor_province", rules).alias("is_non_ontario"),
+        R.is_province_unknown("contributor_province").alias("is_province_unknown"),
+        R.is_missing_name("contributor_first_name", "contributor_last_name").alias("is_missing_name"),
+        (F.coalesce(F.col("_names_at_address"), F.lit(0)) > 1).alias("is_shared_address"),
     )
 
 

@@ -181,3 +181,19 @@ def test_optional_repairs(spark):
     assert (row.political_party_of_recipient, row.electoral_district, row.contributor_city) == (
         "Bloc Québécois", "Québec", "MONTRÉAL")
     assert apply_optional_repairs(df).first().contributor_city == "montr?al"
+
+
+def test_distinct_count_over(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("b", "y", 1), ("c", "x", 1), ("d", None, None),
+                                ("e", "z", None), ("f", None, 2)], "k string, v string, g int")
+    got = {r.k: r.n for r in CP.distinct_count_over(df, "v", ["g"], "n").collect()}
+    assert got == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 1, "f": 0}
+
+
+def test_repair_guard_and_all_string_columns(spark):
+    from giftledger.operators.clean import repair_text_columns
+
+    # made-up damage: é garbled once in two columns
+    df = spark.createDataFrame([("QuÃ©bec", "CafÃ©", 1)], "a string, b string, n int")
+    row = repair_text_columns(df, columns=None).first()
+    assert (row.a, row.b, row.n) == ("Québec", "Café", 1)
