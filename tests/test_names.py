@@ -105,3 +105,21 @@ def test_matches_reference_sql(spark, tables, name):
         "metrics": (plans_names.standardization_metrics, plans_names.STANDARDIZATION_METRICS_SQL),
     }[name]
     compare(query(spark, tables), sql, tables)
+
+
+def test_mask_contributors(spark, tables):
+    from giftledger.plans.names import mask_contributors
+
+    masked = {r.contributor_key: r for r in mask_contributors(spark, tables).collect()}
+    for r in read_table(spark, tables, "silver_contributors").collect():
+        m = masked[r.contributor_key]
+        assert (m.contributor_type, m.contributor_city, m.contributor_province) == (
+            r.contributor_type, r.contributor_city, r.contributor_province)
+        for c in ("contributor_name", "contributor_first_name", "contributor_last_name",
+                  "contributor_middle_initial", "contributor_postal_code"):
+            original, shown = r[c], m[c]
+            assert (original is None) == (shown is None)
+            if original is not None:
+                assert not set(shown) & set(original.replace(" ", ""))
+    revealed = mask_contributors(spark, tables, reveal=True)
+    assert revealed.exceptAll(read_table(spark, tables, "silver_contributors")).count() == 0

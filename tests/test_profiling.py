@@ -36,3 +36,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql,columns", CASES, ids=[q.__name__ for q, _, _ in CASES])
 def test_matches_reference_sql(spark, tables, query, sql, columns):
     assert compare(query(spark, tables), sql, tables, columns) > 0
+
+
+def test_encoding_artifact_examples(spark, tables):
+    rows = PF.encoding_artifacts(spark, tables).collect()
+    assert rows
+    for r in rows:
+        assert 1 <= len(r.examples) <= min(5, r.row_count)
+        assert len(set(r.examples)) == len(r.examples)
+        assert all(r.marker in e for e in r.examples)
