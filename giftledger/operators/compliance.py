@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from giftledger.config import DEFAULT_RULES, ComplianceRules
 from giftledger.functions import rules as R
 from giftledger.functions.util import dec, exact_mean
-from giftledger.operators.enrich import DONOR_BROADCAST_ROWS, fact_with_year
-from giftledger.sources.tables import broadcast_if_small
+from giftledger.operators.enrich import fact_with_year
 
 MONEY = "decimal(14,2)"
 
@@ -82,13 +81,13 @@ def distinct_count_over(df: DataFrame, value: str, by, alias: str) -> DataFrame:
 
     Built as an aggregate joined back null-safely instead of a window: the
     aggregate spreads a huge group over many tasks (its first shuffle includes
-    ``value``), and the join back is a broadcast when the groups are few or a
-    shuffle join whose hot group adaptive execution splits.
+    ``value``); the join back is planned by Spark from sizes, and adaptive
+    execution turns it into a broadcast when the groups are few or splits the
+    one huge group in a shuffle join.
     """
     by = list(by)
     counts = df.groupBy(*by).agg(F.count_distinct(value).alias(alias))
-    counts = broadcast_if_small(counts.select(*[F.col(c).alias(f"_by_{c}") for c in by], alias),
-                                DONOR_BROADCAST_ROWS)
+    counts = counts.select(*[F.col(c).alias(f"_by_{c}") for c in by], alias)
     cond = None
     for c in by:
         eq = F.col(c).eqNullSafe(F.col(f"_by_{c}"))

@@ -3,9 +3,10 @@
 Recipients and events are small, bounded dimensions (hundreds to a few
 thousand rows) and are broadcast after a row-count check, so these joins are
 map-side and immune to the skew of the fact (one recipient holds a tenth of
-all gifts). The donor dimension grows with the data; it is joined by a
-shuffle unless it is small, and wherever a result is per donor the join is
-done *after* aggregating, on one row per donor.
+all gifts). The donor dimension grows with the data; Spark picks its join
+from size statistics (and adaptive execution from run-time sizes), and
+wherever a result is per donor the join is done *after* aggregating, on one
+row per donor.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 from giftledger.sources.tables import broadcast_if_small
 
-# Row bounds under which a dimension is broadcast.
+# Row bound under which the bounded dimensions (recipients, events) are broadcast.
 SMALL_DIMENSION_ROWS = 100_000
-DONOR_BROADCAST_ROWS = 200_000
 
 RECIPIENT_ATTRS = ("political_party", "electoral_district", "political_entity")
 DONOR_ATTRS = ("contributor_type", "contributor_name", "contributor_province")
@@ -40,9 +40,14 @@ def with_recipient(fact: DataFrame, recipients: DataFrame, attrs=RECIPIENT_ATTRS
 
 
 def with_contributor(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS) -> DataFrame:
-    """Add donor attributes by ``contributor_key``."""
-    dim = broadcast_if_small(contributors.select("contributor_key", *attrs), DONOR_BROADCAST_ROWS)
-    return df.join(dim, "contributor_key", "left")
+    """Add donor attributes by ``contributor_key``.
+
+    The donor table grows with the data, so no broadcast is forced: Spark
+    broadcasts it only when its size estimate is under the broadcast
+    threshold, and adaptive execution switches a shuffle join to a broadcast
+    at run time when the real size turns out small (or splits a hot key).
+    """
+    return df.join(contributors.select("contributor_key", *attrs), "contributor_key", "left")
 
 
 def with_contributor_for_few(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS) -> DataFrame:
