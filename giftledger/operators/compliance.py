@@ -62,15 +62,26 @@ IDENTITY_FLAGS = ("is_non_ontario", "is_province_unknown", "is_missing_name", "i
 DONOR_YEAR_FLAGS = ("is_eo_reportable", "is_structuring_pattern", "is_multi_recipient")
 
 
-def donor_year_totals(contributions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per donor and fiscal year, on monetary gifts only."""
-    fact = fact_with_year(contributions, events,
-                          ["contributor_key", "recipient_id", "monetary_amount"])
+def donor_year_totals(contributions: DataFrame, events: DataFrame,
+                      cube: DataFrame | None = None) -> DataFrame:
+    """Per donor and fiscal year, on monetary gifts only.
+
+    ``cube`` is an optional pre-aggregated gift table (one row per donor,
+    recipient and event, see ``reports.gift_cube``) read instead of the fact.
+    """
+    if cube is not None:
+        gifts = F.sum("gift_count").cast("bigint")
+        monetary_count = F.sum("monetary_count")
+        fact = cube
+    else:
+        fact = fact_with_year(contributions, events,
+                              ["contributor_key", "recipient_id", "monetary_amount"])
+        gifts = F.count(F.lit(1))
+        monetary_count = F.count("monetary_amount")
     return fact.groupBy("contributor_key", "fiscal_year").agg(
         F.sum("monetary_amount").cast(MONEY).alias("total_donated_amount"),
-        F.count(F.lit(1)).alias("contribution_count"),
-        exact_mean(F.sum("monetary_amount"), F.count("monetary_amount"))
-        .cast(MONEY).alias("avg_contribution_amount"),
+        gifts.alias("contribution_count"),
+        exact_mean(F.sum("monetary_amount"), monetary_count).cast(MONEY).alias("avg_contribution_amount"),
         F.count_distinct("recipient_id").cast("int").alias("distinct_recipients"),
     )
 
@@ -136,13 +147,14 @@ def apply_amount_rules(df: DataFrame, rules: ComplianceRules = DEFAULT_RULES) ->
 
 
 def compliance_flags(contributions: DataFrame, events: DataFrame, contributors: DataFrame,
-                     run_ts, rules: ComplianceRules = DEFAULT_RULES) -> DataFrame:
+                     run_ts, rules: ComplianceRules = DEFAULT_RULES,
+                     cube: DataFrame | None = None) -> DataFrame:
     """One row per donor-year with cap status, refund and all seven flags.
 
     The donor attributes and identity flags are joined on one row per
     donor-year after aggregation (a shuffle join on the key, no hot key left).
     """
-    totals = donor_year_totals(contributions, events)
+    totals = donor_year_totals(contributions, events, cube)
     donors = identity_flags(contributors, rules, keep_columns=DONOR_ATTRS)
     out = apply_amount_rules(totals.join(donors, "contributor_key", "left"), rules)
     return out.withColumn("_aggregated_at", F.lit(run_ts).cast("timestamp")).select(*FLAG_COLUMNS)

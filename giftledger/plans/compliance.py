@@ -43,12 +43,17 @@ def compliance_checks_for(spark: SparkSession, flags: DataFrame, disclosure: Dat
 def run_compliance_stage(star: Star, out_root: str, log_path: str | None,
                          run_ts: _dt.datetime | None = None,
                          rules: ComplianceRules = DEFAULT_RULES,
-                         raise_on_failure: bool = True) -> DataFrame:
-    """Write compliance_flags and eo_disclosure_list, log five checks, fail after logging."""
+                         raise_on_failure: bool = True,
+                         cube: DataFrame | None = None) -> DataFrame:
+    """Write compliance_flags and eo_disclosure_list, log five checks, fail after logging.
+
+    ``cube``, when given, is the pre-aggregated gift table the donor-year
+    totals read instead of the fact.
+    """
     spark = star.contributions.sparkSession
     ts = run_ts or run_timestamp()
     started = _dt.datetime.now(_dt.timezone.utc)
-    flags = CP.compliance_flags(star.contributions, star.events, star.contributors, ts, rules)
+    flags = CP.compliance_flags(star.contributions, star.events, star.contributors, ts, rules, cube)
     write_table(flags, table_path(out_root, FLAGS_TABLE), layout=["fiscal_year", "cap_status"],
                 tiebreak="contributor_key")
     written = read_table(spark, out_root, FLAGS_TABLE)

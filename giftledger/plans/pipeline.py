@@ -31,7 +31,9 @@ from giftledger.plans.gold import run_gold_stage
 from giftledger.plans.names import run_name_stage
 from giftledger.plans.star import build_star_schema_tables
 from giftledger.sources.landing import ingest_landing
-from giftledger.sources.tables import read_table, table_path
+from giftledger.operators.reports import gift_cube
+from giftledger.sources.tables import read_table, remove_staged, table_path
+from giftledger.sources.tables import stage as stage_table
 
 CLEAN_CONTRIBUTORS = "silver_contributors_clean"
 
@@ -93,10 +95,24 @@ def run_pipeline(spark: SparkSession, out_root: str, landing_paths=None, raw: Da
         s.contributors = read_table(spark, out_root, CLEAN_CONTRIBUTORS)
         return s
 
-    stage("summaries", lambda: {"checks": run_gold_stage(star_for_summaries(), out_root,
-                                                         log_path, ts).count()})
-    stage("compliance", lambda: {"checks": run_compliance_stage(star_for_summaries(), out_root,
-                                                                log_path, ts, rules).count()})
+    # The summaries and compliance stages share one gift cube (one pass over the fact).
+    cube_holder: dict = {}
+
+    def shared_cube():
+        if "df" not in cube_holder:
+            s = read_star(spark, out_root)
+            cube_holder["df"], cube_holder["path"] = stage_table(
+                gift_cube(s.contributions, s.events, s.recipients), "gift_cube")
+        return cube_holder["df"]
+
+    try:
+        stage("summaries", lambda: {"checks": run_gold_stage(
+            star_for_summaries(), out_root, log_path, ts, cube=shared_cube()).count()})
+        stage("compliance", lambda: {"checks": run_compliance_stage(
+            star_for_summaries(), out_root, log_path, ts, rules, cube=shared_cube()).count()})
+    finally:
+        if "path" in cube_holder:
+            remove_staged(spark, cube_holder["path"])
     return result
 
 

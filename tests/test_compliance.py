@@ -32,3 +32,17 @@ def test_quality_log_matches_reference_sql(spark, tables):
     log = quality_log.quality_log_append(spark, tables)
     assert log.columns[:6] == list(quality_log.LOG_REPORT_COLUMNS)
     assert compare(log, quality_log.QUALITY_LOG_SQL, tables) == 17
+
+
+def test_compliance_flags_from_gift_cube_match(spark, tables):
+    """Donor-year totals read from the pre-aggregated gift cube equal those from the fact."""
+    from giftledger.operators import compliance as CPO
+    from giftledger.operators.reports import gift_cube
+    from giftledger.plans.common import read_star, run_timestamp
+
+    s = read_star(spark, tables)
+    ts = run_timestamp()
+    cube = gift_cube(s.contributions, s.events, s.recipients)
+    a = CPO.compliance_flags(s.contributions, s.events, s.contributors, ts)
+    b = CPO.compliance_flags(s.contributions, s.events, s.contributors, ts, cube=cube)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
