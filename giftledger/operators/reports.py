@@ -503,3 +503,14 @@ def early_receipts(inp: ReportInputs) -> DataFrame:
         F.count_if(early).alias("early_count"),
         F.sum(F.when(early, F.col("total_amount"))).cast("decimal(23,2)").alias("early_amount"),
     )
+
+
+def party_years_side_by_side(inp: ReportInputs, years) -> DataFrame:
+    """One row per party, one column of money raised per fiscal year in ``years``
+    (NULL when the party raised nothing that year); the year selection of the
+    dashboard does not apply, the columns are the years asked for."""
+    years = [int(y) for y in years]
+    totals = inp.gifts(years=False).where(F.col("fiscal_year").isin(years))
+    piv = totals.groupBy("political_party").pivot("fiscal_year", years).agg(
+        F.sum("total_amount").cast("decimal(24,2)"))
+    return piv.select("political_party", *[F.col(str(y)).alias(f"total_{y}") for y in years])

@@ -514,3 +514,24 @@ SELECT fiscal_year, count(*) AS contribution_count,
             AS DECIMAL(23,2)) AS early_amount
 FROM f WHERE fiscal_year IS NOT NULL GROUP BY fiscal_year
 """
+
+
+def party_years_side_by_side(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Each party's money per fiscal year as columns (all fiscal years when ``years`` is None)."""
+    star = read_star(spark, root)
+    if years is None:
+        # the event dimension is small and bounded: its distinct years name the columns
+        years = sorted(r.fiscal_year for r in star.events.select("fiscal_year").distinct().collect()
+                       if r.fiscal_year is not None)
+    return R.party_years_side_by_side(inputs(star), years)
+
+
+PARTY_YEARS_SIDE_BY_SIDE_SQL = f"""
+WITH {FACT_CTE}
+SELECT political_party,
+""" + ",\n".join(
+    f"  CAST(sum(total_amount) FILTER (WHERE fiscal_year = {y}) AS DECIMAL(24,2)) AS total_{y}"
+    for y in (2024, 2025, 2026)
+) + """
+FROM f WHERE fiscal_year IN (2024, 2025, 2026) GROUP BY political_party
+"""

@@ -35,6 +35,7 @@ CASES = [
     (D.province_year_trend, D.PROVINCE_YEAR_TREND_SQL),
     (D.donor_retention, D.DONOR_RETENTION_SQL),
     (D.early_receipts, D.EARLY_RECEIPTS_SQL),
+    (D.party_years_side_by_side, D.PARTY_YEARS_SIDE_BY_SIDE_SQL),
 ]
 
 
