@@ -78,3 +78,33 @@ def test_summaries_do_not_depend_on_partitioning(spark, sf001):
     star.contributions = star.contributions.repartition(5, "contributor_key").orderBy(F.rand(seed=1))
     moved = gold.summary_by_party(star, ts)
     assert _sorted_rows(base, base.columns) == _sorted_rows(moved, moved.columns)
+
+
+def test_approximate_median_rank_bound(spark):
+    """The yearly median is one of the values, and its rank is within n/10000 of ceil(n/2)."""
+    import math
+
+    from giftledger.operators.summaries import by_year
+
+    n_rows = 200_000
+    # made-up gifts: skewed, repeated amounts, some NULL monetary amounts, two years
+    fact = spark.range(n_rows).select(
+        (F.col("id") % 2 + 2025).cast("int").alias("fiscal_year"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(
+            ((F.col("id") * 7919) % 100_003 / 100 * (F.col("id") % 5 + 1))).cast("decimal(12,2)")
+        .alias("monetary_amount"),
+        F.lit(0).cast("decimal(12,2)").alias("non_monetary_amount"),
+        F.lit(1).cast("decimal(13,2)").alias("total_amount"),
+        (F.col("id") % 1000).cast("string").alias("contributor_key"),
+        (F.col("id") % 50).cast("int").alias("recipient_id"),
+    ).repartition(8)
+    medians = {r.fiscal_year: r.median_contribution for r in by_year(fact).collect()}
+    for year, median in medians.items():
+        values = fact.where((F.col("fiscal_year") == year) & F.col("monetary_amount").isNotNull())
+        n = values.count()
+        below = values.where(F.col("monetary_amount") < median).count()
+        at_or_below = values.where(F.col("monetary_amount") <= median).count()
+        assert at_or_below > below, "the median is one of the values"
+        target = math.ceil(n / 2)
+        # some rank held by the median value lies within n/10000 of ceil(n/2)
+        assert below + 1 - n / 10000 <= target <= at_or_below + n / 10000
