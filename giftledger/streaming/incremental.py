@@ -29,21 +29,30 @@ from giftledger.sources.landing import CSV_OPTIONS, RAW_ENCODING
 
 def landing_stream(spark: SparkSession, landing_dir: str, columns=SOURCE_COLUMNS,
                    encoding: str = RAW_ENCODING, max_files_per_trigger: int | None = None,
-                   ingested_at: _dt.datetime | None = None) -> DataFrame:
-    """Streaming read of the landing folder with the fixed all-string schema."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+                   ingested_at: _dt.datetime | None = None, headers=None) -> DataFrame:
+    """Streaming read of the landing folder with the fixed all-string schema.
+
+    With ``headers`` (the expected raw header fields), every arriving file's
+    header line is checked against them and a file with another header fails
+    the batch; without, columns are taken by position.
+    """
+    names = list(headers) if headers is not None else list(columns)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     reader = (
         spark.readStream.schema(schema)
         .options(**CSV_OPTIONS)
         .option("header", "true")
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false" if headers is not None else "true")
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     ts = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    return reader.csv(landing_dir).select(
+    stream = reader.csv(landing_dir)
+    if headers is not None:
+        stream = stream.toDF(*columns)
+    return stream.select(
         "*",
         F.col("_metadata.file_path").alias("_source_file"),
         F.lit(ts).cast("timestamp").alias("_ingested_at"),
@@ -53,9 +62,11 @@ def landing_stream(spark: SparkSession, landing_dir: str, columns=SOURCE_COLUMNS
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, target_path: str,
                              checkpoint_path: str, columns=SOURCE_COLUMNS,
                              encoding: str = RAW_ENCODING,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             headers=None) -> StreamingQuery:
     """Start an ``availableNow`` run appending new landing files to the raw table."""
-    stream = landing_stream(spark, landing_dir, columns, encoding, max_files_per_trigger)
+    stream = landing_stream(spark, landing_dir, columns, encoding, max_files_per_trigger,
+                            headers=headers)
     return (
         stream.writeStream.format("parquet")
         .option("path", target_path)
@@ -69,10 +80,11 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, target_path:
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, target_path: str,
                            checkpoint_path: str, columns=SOURCE_COLUMNS,
                            encoding: str = RAW_ENCODING,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None,
+                           headers=None) -> None:
     """Process every file available now, then return."""
     q = start_incremental_ingest(spark, landing_dir, target_path, checkpoint_path, columns,
-                                 encoding, max_files_per_trigger)
+                                 encoding, max_files_per_trigger, headers)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
