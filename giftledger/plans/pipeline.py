@@ -50,13 +50,19 @@ class PipelineResult:
 
 def run_pipeline(spark: SparkSession, out_root: str, landing_paths=None, raw: DataFrame | None = None,
                  rules: ComplianceRules = DEFAULT_RULES,
-                 run_ts: _dt.datetime | None = None) -> PipelineResult:
+                 run_ts: _dt.datetime | None = None,
+                 stop_on_failed_checks: bool = True,
+                 unicode_names: bool = False) -> PipelineResult:
     """Run every stage into ``out_root``; stop at the first failure.
 
     ``landing_paths`` are CSV files loaded into the raw table. ``raw`` is an
     already loaded raw table; when given, the star schema is built from it,
-    otherwise from the freshly loaded files.
+    otherwise from the freshly loaded files. With ``stop_on_failed_checks``
+    false, failed quality checks are only logged (a warning level) and the
+    run goes on. ``unicode_names`` keeps letters of every script in the donor
+    name clean-up instead of ASCII letters only.
     """
+    raise_on = stop_on_failed_checks
     ts = run_ts or run_timestamp()
     log_path = table_path(out_root, QUALITY_LOG)
     result = PipelineResult()
@@ -85,7 +91,8 @@ def run_pipeline(spark: SparkSession, out_root: str, landing_paths=None, raw: Da
 
     def names():
         rows = run_name_stage(read_table(spark, out_root, CONTRIBUTORS),
-                              table_path(out_root, CLEAN_CONTRIBUTORS), log_path)
+                              table_path(out_root, CLEAN_CONTRIBUTORS), log_path,
+                              unicode_letters=unicode_names, raise_on_failure=raise_on)
         return {"checks": rows.count()}
 
     stage("contributor_names", names)
@@ -107,9 +114,9 @@ def run_pipeline(spark: SparkSession, out_root: str, landing_paths=None, raw: Da
 
     try:
         stage("summaries", lambda: {"checks": run_gold_stage(
-            star_for_summaries(), out_root, log_path, ts, cube=shared_cube()).count()})
+            star_for_summaries(), out_root, log_path, ts, raise_on, cube=shared_cube()).count()})
         stage("compliance", lambda: {"checks": run_compliance_stage(
-            star_for_summaries(), out_root, log_path, ts, rules, cube=shared_cube()).count()})
+            star_for_summaries(), out_root, log_path, ts, rules, raise_on, cube=shared_cube()).count()})
     finally:
         if "path" in cube_holder:
             remove_staged(spark, cube_holder["path"])

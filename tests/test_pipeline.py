@@ -27,3 +27,14 @@ def test_pipeline_stops_after_a_failed_stage(spark, sf001):
     clean = read_table(spark, out, "silver_contributors_clean")
     assert clean.count() == donors.count()
     assert clean.join(donors, "contributor_key", "left_anti").count() == 0
+
+
+def test_pipeline_can_log_failed_checks_and_go_on(spark, sf001):
+    out = scratch_folder(spark, "test-pipeline-warn")
+    result = run_pipeline(spark, out, raw=read_raw(spark, sf001), stop_on_failed_checks=False)
+    status = {stage: s for stage, s, _ in result.stages}
+    assert status["summaries"] == "OK" and status["compliance"] == "OK"
+    log = read_log(spark, table_path(out, "data_quality_log"))
+    assert log.where(F.col("status") == "FAIL").count() >= 1
+    assert log.where(F.col("phase") == "phase_4").count() == 5
+    assert read_table(spark, out, "compliance_flags").count() > 0
