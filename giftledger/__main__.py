@@ -31,6 +31,10 @@ def main(argv=None) -> int:
     p.add_argument("--out", required=True, help="output root folder")
     p.add_argument("--landing", nargs="*", help="landing CSV files or globs")
     p.add_argument("--raw", help="folder holding an already loaded filing_rows table")
+    p.add_argument("--keep-going", action="store_true",
+                   help="log failed quality checks but do not stop the run")
+    p.add_argument("--unicode-names", action="store_true",
+                   help="keep letters of every script in donor name clean-up")
 
     p = sub.add_parser("ingest", help="load landing CSV files into the raw table")
     p.add_argument("--landing", nargs="+", required=True)
@@ -54,7 +58,9 @@ def main(argv=None) -> int:
         from giftledger.plans.pipeline import run_pipeline, stage_report
 
         raw = read_raw(spark, args.raw) if args.raw else None
-        result = run_pipeline(spark, args.out, landing_paths=_landing_paths(args.landing), raw=raw)
+        result = run_pipeline(spark, args.out, landing_paths=_landing_paths(args.landing), raw=raw,
+                              stop_on_failed_checks=not args.keep_going,
+                              unicode_names=args.unicode_names)
         stage_report(spark, result).show(truncate=False)
         return 1 if result.failed_stage else 0
     if args.stage == "ingest":
