@@ -108,3 +108,18 @@ def test_approximate_median_rank_bound(spark):
         target = math.ceil(n / 2)
         # some rank held by the median value lies within n/10000 of ceil(n/2)
         assert below + 1 - n / 10000 <= target <= at_or_below + n / 10000
+
+
+def test_dedup_with_one_copy_group_holding_a_third_of_the_rows(spark, sf001):
+    """Made-up skew: one raw row copied until its copies are a third of all rows."""
+    raw = read_raw(spark, sf001)
+    n = raw.count()
+    one = raw.orderBy(*SOURCE_COLUMNS).limit(1)
+    copies = (one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(n // 2))))
+              .drop("_copy").withColumn("_source_file", F.lit("zz-late-copy.csv")))
+    skewed = raw.unionByName(copies).repartition(8)
+    base = C.drop_exact_duplicates(raw)
+    got = C.drop_exact_duplicates(skewed)
+    assert got.count() == base.count()
+    cols = [*SOURCE_COLUMNS, "_source_file", "_ingested_at"]
+    assert got.select(*cols).exceptAll(base.select(*cols)).count() == 0
