@@ -179,9 +179,10 @@ BLANK_COUNTS_SQL = _union(
 )
 
 DUPLICATE_STATS_SQL = f"""
-SELECT t.n AS total_rows, d.n AS distinct_rows, t.n - d.n AS duplicate_rows
-FROM (SELECT count(*) AS n FROM filing_rows) t,
-     (SELECT count(*) AS n FROM (SELECT DISTINCT {', '.join(SOURCE_COLUMNS)} FROM filing_rows)) d
+WITH g AS (SELECT count(*) AS n FROM filing_rows GROUP BY {', '.join(SOURCE_COLUMNS)})
+SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) AS BIGINT) - count(*) AS duplicate_rows
+FROM g
 """
 
 KEY_CARDINALITY_SQL = """
