@@ -38,3 +38,13 @@ def test_pipeline_can_log_failed_checks_and_go_on(spark, sf001):
     assert log.where(F.col("status") == "FAIL").count() >= 1
     assert log.where(F.col("phase") == "phase_4").count() == 5
     assert read_table(spark, out, "compliance_flags").count() > 0
+
+
+def test_command_line_star_and_dashboard(spark, sf0001, capsys):
+    from giftledger.__main__ import main
+
+    out = scratch_folder(spark, "test-cli")
+    assert main(["star", "--src", sf0001, "--out", f"{out}/star"]) == 0
+    assert '"silver_contributions"' in capsys.readouterr().out
+    assert main(["dashboard", "--src", f"{out}/star", "--out", f"{out}/dash", "--years", "2025"]) == 0
+    assert read_table(spark, f"{out}/dash", "party_share").where(F.col("fiscal_year") != 2025).count() == 0
