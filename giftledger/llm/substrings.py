@@ -30,6 +30,7 @@ from giftledger.llm.words import (
     NOT_SPACE,
     covered,
     find_words,
+    merged,
     text_slices,
     window_hashes,
     window_starts,
@@ -42,6 +43,7 @@ WINDOW = 20
 # Words gathered in a task before its hashes are dealt out to buckets.
 _GATHERED_WORDS = 2_000_000
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "bucket int, part string, hashes binary, places binary"
 
 
@@ -68,15 +70,32 @@ def _deal(buckets: np.ndarray, bits: int):
         yield int(bucket), order[ends[bucket - 1] if bucket else 0:ends[bucket]]
 
 
+def _places(at: np.ndarray) -> bytes:
+    """Documents and word numbers, packed by ``_planes``."""
+    return _planes(np.ascontiguousarray(at[:, 0])) + _planes(at[:, 1].astype(np.uint32))
+
+
+def _from_places(data: bytes) -> np.ndarray:
+    cut = len(data) // 12 * 8
+    return np.stack([_from_planes(data[:cut], np.int64), _from_planes(data[cut:], np.uint32)], axis=1)
+
+
+def _packed_rows(rows) -> pa.RecordBatch:
+    buckets, hashes, places = list(zip(*rows)) or [()] * 3
+    return pa.record_batch([pa.array(buckets, pa.int32()), pa.nulls(len(buckets), pa.string()),
+                            pa.array(hashes, pa.binary()), pa.array(places, pa.binary())],
+                           ["bucket", "part", "hashes", "places"])
+
+
 def _top(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Places whose rolling block equals an indexed block elsewhere: ``doc_id`` and ``anchors``.
+    """Windows that hold a block which equals an indexed block elsewhere: ``doc_id`` and ``anchors``.
 
-    ``anchors`` packs the word numbers (32-bit) at which such blocks begin.
-    Documents without any are left out.
+    ``anchors`` packs the words at which such windows may begin, as spans of
+    32-bit numbers. Documents without any are left out.
     """
     block, bits = window // 2, _bucket_bits(docs.sparkSession)
 
@@ -153,21 +172,25 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         hits = np.sort(np.frombuffer(b"".join(rows["hits"].drop_null().to_pylist()), np.uint32).astype(np.int64))
         cuts = np.searchsorted(hits, bounds)
         some = np.flatnonzero(np.diff(cuts))
-        return pa.table({"doc_id": pa.array(ids[some]), "anchors": pa.array(
-            [(hits[cuts[d]:cuts[d + 1]] - bounds[d]).astype(np.uint32).tobytes() for d in some], pa.binary())})
+        # the windows that hold a whole block begin up to window - block words before it
+        anchors = [np.maximum(merged(hits[cuts[d]:cuts[d + 1]] - bounds[d] - (window - block), window - block + 1), 0)
+                   for d in some]
+        return pa.table({"doc_id": pa.array(ids[some]),
+                         "anchors": pa.array([a.astype(np.uint32).tobytes() for a in anchors], pa.binary())})
 
     return (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(probe, _PACKED)
             .groupBy("bucket").applyInArrow(match, "part string, documents binary, hits binary")
             .groupBy("part").applyInArrow(place, "doc_id bigint, anchors binary"))
 
 
-def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Windows that also begin earlier: ``doc_id`` and ``windows``, packed 32-bit word numbers.
+def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The passages to cut, one row per document that has any: ``doc_id`` and ``spans``.
 
-    Only windows that contain an anchor are looked at. A document may have
-    several rows.
+    ``spans`` packs the first word and the end of each passage as 32-bit numbers.
     """
-    block, bits = window // 2, _bucket_bits(docs.sparkSession)
+    bits = _bucket_bits(docs.sparkSession)
+    owner_bits = max(4, bits - 4)  # few windows are repeats, so documents need fewer buckets
+    anchors, _ = stage(shared_anchors(docs, window), "anchors")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: list[np.ndarray] = []
@@ -177,22 +200,16 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW)
         def pack() -> pa.RecordBatch:
             h, at = np.concatenate(hashes), np.concatenate(keys)
             # the second hash chooses the bucket, so both together tell sequences apart
-            rows = [(b, None, _planes(h[i, 0]), _planes(np.ascontiguousarray(at[i, 0])) + _planes(at[i, 1].astype(np.uint32)))
-                    for b, i in _deal(_top(h[:, 1], bits), bits)]
-            return pa.record_batch([pa.array(c, k) for c, k in zip(
-                zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
-                ["bucket", "part", "hashes", "places"])
+            return _packed_rows((b, _planes(h[i, 0]), _places(at[i])) for b, i in _deal(_top(h[:, 1], bits), bits))
 
         for batch in batches:
             doc_ids, anchored = batch.column("doc_id").to_numpy(), batch.column("anchors")
             for first, last, data, offsets in text_slices(batch.column("text")):
                 words = find_words(data, offsets, NOT_SPACE)
-                marks = np.concatenate([np.frombuffer(anchored[first + d].as_py(), np.uint32) + words.bounds[d]
-                                        for d in range(last - first)]).astype(np.int64)
-                # windows that hold the whole block at a mark begin up to window - block words before it
-                near = covered(marks, window - block + 1, len(words.starts) + window)[window - block:]
+                near = np.concatenate([np.frombuffer(anchored[first + d].as_py(), np.uint32).reshape(-1, 2) + words.bounds[d]
+                                       for d in range(last - first)])
                 starts = window_starts(words, window)
-                starts = starts[near[starts]]
+                starts = starts[covered(near, len(words.starts) + window)[starts]]
                 h = word_hashes(data, words)
                 doc = words.document_of(starts)
                 hashes.append(np.stack([window_hashes(h, starts, window),
@@ -207,48 +224,28 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW)
 
     def settle(rows: pa.Table) -> pa.Table:
         h = np.concatenate([_from_planes(x.as_py(), np.uint64) for x in rows["hashes"]])
-        places = [x.as_py() for x in rows["places"]]
-        doc = np.concatenate([_from_planes(x[:len(x) // 12 * 8], np.int64) for x in places])
-        at = np.concatenate([_from_planes(x[len(x) // 12 * 8:], np.uint32) for x in places])
-        order = np.lexsort((at, doc, h))
-        h, doc, at = h[order], doc[order], at[order]
+        at = np.concatenate([_from_places(x.as_py()) for x in rows["places"]])
+        order = np.lexsort((at[:, 1], at[:, 0], h))
+        h, at = h[order], at[order]
         later = np.zeros(len(h), dtype=bool)
         later[1:] = h[1:] == h[:-1]
         # the same place may come twice when rows repeat a doc_id
         first = np.maximum.accumulate(np.where(later, 0, np.arange(len(h))))
-        later &= (doc != doc[first]) | (at != at[first])
-        doc, at = doc[later], at[later]
-        order = np.argsort(doc, kind="stable")
-        doc, at = doc[order], at[order]
-        ids, cuts = np.unique(doc, return_index=True)
-        cuts = np.append(cuts, len(doc))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "windows": pa.array(
-            [at[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+        at = at[later & np.any(at != at[first], axis=1)]
+        owner = _top(at[:, 0].astype(np.uint64) * _SPREAD, owner_bits)
+        return pa.Table.from_batches([_packed_rows((b, None, _places(at[i])) for b, i in _deal(owner, owner_bits))])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        at = np.concatenate([_from_places(x.as_py()) for x in rows["places"]])
+        at = at[np.argsort(at[:, 0], kind="stable")]
+        ids, cuts = np.unique(at[:, 0], return_index=True)
+        spans = [merged(own, window).astype(np.uint32).tobytes() for own in np.split(at[:, 1], cuts[1:])]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "spans": pa.array(spans, pa.binary())})
 
     near = broadcast_if_light(anchors, "anchors")
     return (docs.select(F.col("doc_id").cast("bigint"), "text").join(near, "doc_id").mapInArrow(gather, _PACKED)
-            .groupBy("bucket").applyInArrow(settle, "doc_id bigint, windows binary"))
-
-
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The passages to cut, one row per document that has any: ``doc_id`` and ``spans``.
-
-    ``spans`` packs the first word and the end of each passage as 32-bit numbers.
-    """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = []
-            for windows in batch.column("windows").to_pylist():
-                starts = np.unique(np.frombuffer(b"".join(windows), np.uint32)).astype(np.int64)
-                apart = np.flatnonzero(np.diff(starts) > window)
-                firsts, lasts = np.append(0, apart + 1), np.append(apart, len(starts) - 1)
-                spans.append(np.stack([starts[firsts], starts[lasts] + window], axis=1).astype(np.uint32).tobytes())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(spans, pa.binary())], ["doc_id", "spans"])
-
-    anchors, _ = stage(shared_anchors(docs, window), "anchors")
-    found = repeated_windows(docs, anchors, window).groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
-    return found.mapInArrow(merge, "doc_id bigint, spans binary")
+            .groupBy("bucket").applyInArrow(settle, _PACKED)
+            .groupBy("bucket").applyInArrow(merge, "doc_id bigint, spans binary"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -285,9 +282,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     lo, hi = words.bounds[d], words.bounds[d + 1]
                     kept, gone, packed = own.split(), 0, spans[first + d].as_py()
                     if packed:
-                        drop = np.zeros(hi - lo, dtype=bool)
-                        for start, end in np.frombuffer(packed, np.uint32).reshape(-1, 2):
-                            drop[start:end] = True
+                        drop = covered(np.minimum(np.frombuffer(packed, np.uint32).reshape(-1, 2), hi - lo), hi - lo)
                         gone = int(drop.sum())
                         kept = [w for w, x in zip(kept, drop.tolist()) if not x]
                         # each word takes the white space behind it along
