@@ -11,8 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +32,9 @@ NOTICES = {
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
 
+# What a line must contain to be taken for a notice.
+MENTION = "licen"
+
 _WORD = r"[\p{L}\p{N}]+"
 _LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
@@ -50,39 +51,18 @@ def notice_weights(notices: dict[str, str]) -> tuple[list[tuple[str, str, float,
     return rows, math.log(1 + len(notices))
 
 
-def telling_words(weights: list[tuple[str, str, float, float]], similarity: float) -> list[str]:
-    """Words of which every line that reaches ``similarity`` with a notice holds one, the longer of equals.
-
-    Without the heaviest words of a notice, what is left of its unit vector is
-    shorter than ``similarity``, and no cosine can exceed that length.
-    """
-    found = set()
-    for name in {w[1] for w in weights}:
-        rest = 1.0
-        for word, _, weight, _ in sorted((w for w in weights if w[1] == name), key=lambda w: (-w[2], -len(w[0]), w[0])):
-            if rest < similarity**2 - 1e-9:
-                break
-            found.add(word)
-            rest -= weight**2
-    return sorted(found)
-
-
 def own_licences(files: DataFrame, notices: dict[str, str] | None = None, similarity: float = SIMILARITY) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of the files with a line like a known notice.
 
+    Only lines that contain ``licen`` in any case are notices, as all of ``NOTICES`` do.
     The most similar notice counts, ties going to the first identifier in the alphabet.
     """
     weights, other_idf = notice_weights(notices or NOTICES)
     known = files.sparkSession.createDataFrame(weights, "word string, licence string, weight double, idf double")
-    some = telling_words(weights, similarity)
-
-    def telling(text):
-        return reduce(or_, (text.contains(word) for word in some))
-
-    # the lambda variables make sure that each text is turned to lower case once
-    hopeful = files.where(F.col("path").isNotNull() & F.exists(F.array(F.lower("text")), telling))
-    lines = (hopeful.select("path", F.posexplode(F.filter(F.split(F.lower("text"), r"\R"), telling)).alias("line", "text"))
-             .select("path", "line", F.explode(F.regexp_extract_all("text", F.lit(f"({_WORD})"))).alias("word")))
+    mentions = files.where(F.col("path").isNotNull() & F.lower("text").contains(MENTION))
+    lines = F.filter(F.split(F.lower("text"), r"\R"), lambda line: line.contains(MENTION))
+    lines = (mentions.select("path", F.posexplode(lines).alias("line", "text"))
+             .select("path", "line", F.explode(F.regexp_extract_all("text", F.lit(f"({_WORD})"), 1)).alias("word")))
     words, _ = stage(lines.groupBy("path", "line", "word").count(), "notices")
     idf = known.select("word", "idf").distinct()
     squares = (F.col("count") * F.coalesce("idf", F.lit(other_idf))) ** 2
