@@ -12,8 +12,8 @@ import tiktoken
 # How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Pieces whose ids a worker remembers (about 100 MB).
-_REMEMBERED = 500_000
+# Pieces whose ids a worker remembers (about 60 MB).
+_REMEMBERED = 300_000
 
 _ADJACENT_SPACES = re.compile(r"\s\s")
 

@@ -138,9 +138,16 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return _span_hashes(hashes, starts, starts + width, _WORD_STEP)
 
 
-def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
-    """Flags of ``size`` words: those within ``width`` words from one of ``starts``."""
-    change = np.zeros(size + width + 1, dtype=np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + width, -1)
-    return np.cumsum(change)[:size] > 0
+def covered(spans: np.ndarray, size: int) -> np.ndarray:
+    """Flags of ``size`` words: those within any of ``spans``, rows of first word and end."""
+    change = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(change, spans[:, 0], 1)
+    np.add.at(change, spans[:, 1], -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def merged(firsts: np.ndarray, width: int) -> np.ndarray:
+    """The fewest spans that cover ``width`` words from each of ``firsts``."""
+    firsts = np.unique(firsts)
+    apart = np.flatnonzero(np.diff(firsts) > width)
+    return np.stack([firsts[np.append(0, apart + 1)], firsts[np.append(apart, len(firsts) - 1)] + width], axis=1)
