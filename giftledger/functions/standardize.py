@@ -66,7 +66,7 @@ def fix_year_typo(c, typo: str = "0025-", fix: str = "2025-") -> Column:
     return F.regexp_replace(as_col(c), "^" + typo, fix)
 
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_date(c) -> Column:
@@ -75,7 +75,7 @@ def parse_date(c) -> Column:
     return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
 
 
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def parse_amount(c, precision: int = 12, scale: int = 2) -> Column:
@@ -91,7 +91,7 @@ def parse_amount(c, precision: int = 12, scale: int = 2) -> Column:
 def parse_int_id(c) -> Column:
     """Trimmed all-digit text as INT, else NULL (also on overflow)."""
     t = F.trim(as_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 # Raw text that looks like a plain number: optional white space, optional

@@ -11,7 +11,7 @@ whole-stage-codegen stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import standardize as S
@@ -31,22 +31,6 @@ from giftledger.schemas import (
 )
 
 
-# Above this many distinct (file, load time) pairs the lineage is chosen with
-# a sort-based aggregate instead of a broadcast rank table.
-MAX_RANKED_FILES = 200_000
-
-
-def _lineage_pairs(raw: DataFrame) -> DataFrame:
-    """Distinct (file, load time) pairs: one row per landing file."""
-    return raw.select(*LINEAGE_COLUMNS).distinct()
-
-
-def _lineage_ranks(pairs: DataFrame) -> DataFrame:
-    """The pairs numbered in ascending order; run only on a checked, small set."""
-    order = Window.orderBy(*[F.col(c) for c in LINEAGE_COLUMNS])
-    return pairs.withColumn("_lineage_rank", F.row_number().over(order))
-
-
 def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     """One row per distinct combination of ``columns`` (NULL equals NULL).
 
@@ -55,22 +39,10 @@ def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     ``_ingested_at``. Map-side partial aggregation collapses repeats before
     the shuffle, so even a row copied millions of times costs one row per map
     task.
-
-    Each (file, load time) pair is replaced by its rank in a small broadcast
-    table, so the aggregate keeps an integer ``min`` and runs as a hash
-    aggregate; when there are too many files for that, the lineage struct
-    itself is kept with ``min`` (a sort-based aggregate).
     """
-    pairs = _lineage_pairs(raw)
-    if pairs.limit(MAX_RANKED_FILES + 1).count() > MAX_RANKED_FILES:
-        lineage = F.min(F.struct(*[F.col(c) for c in LINEAGE_COLUMNS])).alias("_lineage")
-        return raw.groupBy(*columns).agg(lineage).select(
-            *columns, *[F.col(f"_lineage.{c}").alias(c) for c in LINEAGE_COLUMNS]
-        )
-    ranks = F.broadcast(_lineage_ranks(pairs))
-    ranked = raw.join(ranks, list(LINEAGE_COLUMNS))
-    kept = ranked.groupBy(*columns).agg(F.min("_lineage_rank").alias("_lineage_rank"))
-    return kept.join(ranks, "_lineage_rank").select(*columns, *LINEAGE_COLUMNS)
+    lineage = F.min(F.struct(*[F.col(c) for c in LINEAGE_COLUMNS])).alias("_lineage")
+    return raw.groupBy(*columns).agg(lineage).select(
+        *columns, *[F.col(f"_lineage.{c}").alias(c) for c in LINEAGE_COLUMNS])
 
 
 def repair_text_columns(df: DataFrame, columns=REPAIRED_COLUMNS, passes: int = 2,

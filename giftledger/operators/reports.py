@@ -231,14 +231,18 @@ def party_monetary_split(inp: ReportInputs) -> DataFrame:
 
 def party_avg_vs_count(inp: ReportInputs) -> DataFrame:
     fact = inp.fact(["contributor_key", "monetary_amount", "total_amount"], party=True)
-    return fact.groupBy("political_party").agg(
+    amounts = fact.groupBy("political_party").agg(
         exact_mean(F.sum("monetary_amount"), F.count("monetary_amount"))
         .cast("decimal(14,2)").alias("avg_contribution"),
         F.percentile_approx("monetary_amount", 0.5, A.MEDIAN_ACCURACY)
         .cast("decimal(12,2)").alias("median_contribution"),
-        F.count_distinct("contributor_key").alias("unique_contributors"),
         F.sum("total_amount").cast("decimal(23,2)").alias("total_amount"),
     )
+    # apart from the median: together, Spark keeps a median sketch for every donor
+    donors = fact.groupBy(F.col("political_party").alias("_party")).agg(
+        F.count_distinct("contributor_key").alias("unique_contributors"))
+    return amounts.join(donors, F.col("political_party").eqNullSafe(F.col("_party"))).select(
+        "political_party", "avg_contribution", "median_contribution", "unique_contributors", "total_amount")
 
 
 def non_monetary_pct(inp: ReportInputs) -> DataFrame:
@@ -246,7 +250,7 @@ def non_monetary_pct(inp: ReportInputs) -> DataFrame:
     pct = F.when(F.col("total_non_monetary").isNotNull(),
                  percent("total_non_monetary", "total_amount"))
     return agg.select("political_party", "total_non_monetary", "total_amount",
-                      pct.cast("decimal(7,2)").alias("non_monetary_pct"))
+                      pct.try_cast("decimal(7,2)").alias("non_monetary_pct"))
 
 
 # --- districts --------------------------------------------------------------------------
@@ -478,7 +482,7 @@ def province_year_trend(inp: ReportInputs) -> DataFrame:
 
 def donor_retention(inp: ReportInputs) -> DataFrame:
     """Per party and fiscal year: donors who gave to the party that year, and how
-    many of them gave to the same party again the next fiscal year."""
+    many of them gave to the same party again the next fiscal year (NULL for the last year)."""
     fact = inp.gifts(years=False).where(
         F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
     givers = fact.select("contributor_key", "political_party", "fiscal_year").distinct()
@@ -489,6 +493,9 @@ def donor_retention(inp: ReportInputs) -> DataFrame:
         F.count(F.lit(1)).alias("donor_count"),
         F.count_if(F.coalesce("_again", F.lit(False))).alias("retained_count"),
     )
+    # nothing is known yet about the year after the last one
+    known = F.col("fiscal_year") < F.max("fiscal_year").over(Window.partitionBy())
+    agg = agg.withColumn("retained_count", F.when(known, F.col("retained_count")))
     return agg.withColumn("retention_pct",
                           percent("retained_count", "donor_count").cast("decimal(5,2)"))
 

@@ -79,13 +79,14 @@ def by_district(fact: DataFrame) -> DataFrame:
 
 def share_of_group(df: DataFrame, measure: str, by: str, alias: str,
                    dtype: str = "decimal(5,2)") -> DataFrame:
-    """Percentage of ``measure`` within its ``by`` group (NULL for a NULL group).
+    """Percentage of ``measure`` within its ``by`` group (NULL for a NULL group,
+    and where refunds make the share too large for ``dtype``).
 
     Runs on an already aggregated (small) table, so the window is cheap.
     """
     group_total = F.sum(measure).over(Window.partitionBy(by))
     pct = F.when(F.col(by).isNotNull(), percent(F.col(measure), group_total))
-    return df.withColumn(alias, pct.cast(dtype))
+    return df.withColumn(alias, pct.try_cast(dtype))
 
 
 def by_contributor_type(fact: DataFrame) -> DataFrame:

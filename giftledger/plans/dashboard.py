@@ -496,7 +496,8 @@ WITH {FACT_CTE},
 d AS (SELECT DISTINCT contributor_key, political_party, fiscal_year FROM f
       WHERE political_party IS NOT NULL AND fiscal_year IS NOT NULL),
 g AS (SELECT d.political_party, d.fiscal_year, count(*) AS donor_count,
-             count(n.contributor_key) AS retained_count
+             CASE WHEN d.fiscal_year < (SELECT max(fiscal_year) FROM d) THEN count(n.contributor_key) END
+               AS retained_count
       FROM d LEFT JOIN d n ON n.contributor_key = d.contributor_key
                           AND n.political_party = d.political_party
                           AND n.fiscal_year = d.fiscal_year + 1

@@ -45,6 +45,9 @@ def landing_stream(spark: SparkSession, landing_dir: str, columns=SOURCE_COLUMNS
         .option("enforceSchema", "false" if headers is not None else "true")
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        # files may arrive in any order and in sub-folders; none is too old to be read
+        .option("maxFileAge", "36500d")
+        .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
