@@ -16,8 +16,10 @@ from giftledger.functions.util import is_present
 from giftledger.schemas import CONTRIBUTOR_COLUMNS
 
 
-def standardize_contributors(df: DataFrame, unicode_letters: bool = False) -> DataFrame:
-    """Clean first/last/middle names, rebuild the full name, normalise postal codes."""
+def standardize_contributors(df: DataFrame, unicode_letters: bool = False, keep_columns=()) -> DataFrame:
+    """Clean first/last/middle names, rebuild the full name, normalise postal codes.
+
+    ``keep_columns`` are further columns of ``df`` to pass on unchanged."""
     parts = df.withColumns(
         {
             "contributor_first_name": N.clean_alpha("contributor_first_name", unicode_letters),
@@ -33,7 +35,7 @@ def standardize_contributors(df: DataFrame, unicode_letters: bool = False) -> Da
             "contributor_postal_code": normalize_postal_code("contributor_postal_code"),
         }
     )
-    return out.select(*CONTRIBUTOR_COLUMNS)
+    return out.select(*CONTRIBUTOR_COLUMNS, *keep_columns)
 
 
 def raw_normalized_name() -> F.Column:

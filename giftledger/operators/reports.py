@@ -49,6 +49,8 @@ class ReportInputs:
     limits: FederalLimits = field(default_factory=lambda: DEFAULT_LIMITS)
     # Pre-aggregated gifts (see ``gift_cube``); None means read the fact itself.
     cube: DataFrame | None = None
+    # Top donors of all years when already ranked (see ``top_contributor_rows``).
+    top: DataFrame | None = None
 
     def gifts(self, years: bool = True) -> DataFrame:
         """Gifts with fiscal year, party and district, ``gift_count`` and amount sums.
@@ -156,7 +158,9 @@ def party_share(inp: ReportInputs) -> DataFrame:
 
 def top_contributor_rows(inp: ReportInputs) -> DataFrame:
     """Top contributors per fiscal year (all years ranked, then the selection)."""
-    top = A.top_contributors(inp.gifts(years=False), inp.contributors, TOP_CONTRIBUTORS_PER_YEAR)
+    top = inp.top
+    if top is None:
+        top = A.top_contributors(inp.gifts(years=False), inp.contributors, TOP_CONTRIBUTORS_PER_YEAR)
     return E.filter_years(top, inp.years)
 
 
@@ -205,19 +209,25 @@ def contribution_curve(inp: ReportInputs) -> DataFrame:
 
 # --- party views ----------------------------------------------------------------------
 
+def with_previous_year(totals: DataFrame, group: str) -> DataFrame:
+    """Add last year's ``total_amount`` of the same ``group`` and the change since.
+
+    ``totals`` has one row per group and fiscal year. Both new columns are NULL
+    when the year before is missing.
+    """
+    by_year = Window.partitionBy(group).orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(by_year) == F.col("fiscal_year") - 1
+    out = totals.withColumn("previous_year_total", F.when(follows, F.lag("total_amount").over(by_year)))
+    return out.withColumn("change_amount", (F.col("total_amount") - F.col("previous_year_total"))
+                          .cast("decimal(25,2)"))
+
+
 def party_year_comparison(inp: ReportInputs) -> DataFrame:
     """All years, ignoring the selection; previous year matched exactly (year − 1)."""
     fact = inp.gifts(years=False)
     cur = fact.where(F.col("fiscal_year").isNotNull()).groupBy("political_party", "fiscal_year").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"))
-    prev = cur.select(F.col("political_party").alias("_p"), (F.col("fiscal_year") + 1).alias("_y"),
-                      F.col("total_amount").alias("previous_year_total"))
-    joined = cur.join(prev, F.col("political_party").eqNullSafe(F.col("_p"))
-                      & (F.col("fiscal_year") == F.col("_y")), "left")
-    return joined.select(
-        "political_party", "fiscal_year", "total_amount", "previous_year_total",
-        (F.col("total_amount") - F.col("previous_year_total")).cast("decimal(25,2)").alias("change_amount"),
-    )
+    return with_previous_year(cur, "political_party")
 
 
 def party_monetary_split(inp: ReportInputs) -> DataFrame:
@@ -469,15 +479,7 @@ def province_year_trend(inp: ReportInputs) -> DataFrame:
         F.sum("_total").cast("decimal(24,2)").alias("total_amount"),
         F.count(F.lit(1)).alias("unique_contributors"),
     )
-    prev = cur.select(F.col("contributor_province").alias("_p"), (F.col("fiscal_year") + 1).alias("_y"),
-                      F.col("total_amount").alias("previous_year_total"))
-    joined = cur.join(prev, (F.col("contributor_province") == F.col("_p"))
-                      & (F.col("fiscal_year") == F.col("_y")), "left")
-    return joined.select(
-        "contributor_province", "fiscal_year", "total_amount", "unique_contributors",
-        "previous_year_total",
-        (F.col("total_amount") - F.col("previous_year_total")).cast("decimal(25,2)").alias("change_amount"),
-    )
+    return with_previous_year(cur, "contributor_province")
 
 
 def donor_retention(inp: ReportInputs) -> DataFrame:
@@ -486,12 +488,11 @@ def donor_retention(inp: ReportInputs) -> DataFrame:
     fact = inp.gifts(years=False).where(
         F.col("political_party").isNotNull() & F.col("fiscal_year").isNotNull())
     givers = fact.select("contributor_key", "political_party", "fiscal_year").distinct()
-    again = givers.select("contributor_key", "political_party",
-                          (F.col("fiscal_year") - 1).alias("fiscal_year"), F.lit(True).alias("_again"))
-    joined = givers.join(again, ["contributor_key", "political_party", "fiscal_year"], "left")
-    agg = joined.groupBy("political_party", "fiscal_year").agg(
+    later = F.lead("fiscal_year").over(
+        Window.partitionBy("contributor_key", "political_party").orderBy("fiscal_year"))
+    agg = givers.withColumn("_again", later == F.col("fiscal_year") + 1).groupBy("political_party", "fiscal_year").agg(
         F.count(F.lit(1)).alias("donor_count"),
-        F.count_if(F.coalesce("_again", F.lit(False))).alias("retained_count"),
+        F.count_if("_again").alias("retained_count"),
     )
     # nothing is known yet about the year after the last one
     known = F.col("fiscal_year") < F.max("fiscal_year").over(Window.partitionBy())

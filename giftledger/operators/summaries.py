@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from giftledger.config import TOP_CONTRIBUTORS_PER_YEAR
 from giftledger.functions.util import exact_mean, percent
+from giftledger.sources.tables import stage
 
 MONEY = "decimal(14,2)"
 
@@ -89,6 +90,15 @@ def share_of_group(df: DataFrame, measure: str, by: str, alias: str,
     return df.withColumn(alias, pct.try_cast(dtype))
 
 
+def donor_year_gifts(fact: DataFrame) -> DataFrame:
+    """Gifts summed to one row per donor and fiscal year, ready to join donor attributes."""
+    return fact.groupBy("contributor_key", "fiscal_year").agg(
+        F.sum("monetary_amount").alias("monetary_amount"),
+        F.sum("total_amount").alias("total_amount"),
+        gift_count(fact).alias("gift_count"),
+    )
+
+
 def by_contributor_type(fact: DataFrame) -> DataFrame:
     """Per fiscal year and donor type, with the type's share of its year."""
     agg = fact.groupBy("fiscal_year", "contributor_type").agg(
@@ -170,12 +180,13 @@ def top_contributors(fact: DataFrame, contributors: DataFrame,
                      n: int = TOP_CONTRIBUTORS_PER_YEAR) -> DataFrame:
     """The ``n`` largest donors of each fiscal year with their donor attributes.
 
-    Ranking runs on the aggregated donor-years; only the kept rows (at most
-    ``n`` per year) are joined to the donor dimension.
+    Ranking runs on the aggregated donor-years. The kept rows (at most ``n`` per
+    year) are written as a staging table right away, so that looking up their
+    donors does not read the gifts again.
     """
     from giftledger.operators.enrich import with_contributor_for_few
 
-    top = top_per_year(donor_year_parties(fact), n)
+    top, _ = stage(top_per_year(donor_year_parties(fact), n), "top_contributors")
     return with_contributor_for_few(top, contributors).withColumn(
         "parties_contributed_to", F.concat_ws(", ", "parties"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from giftledger.config import DEFAULT_LIMITS, DEFAULT_REPORTS, FederalLimits, ReportRules
 from giftledger.operators import enrich as E
 from giftledger.operators import reports as R
+from giftledger.operators import summaries as A
 from giftledger.plans import gold
 from giftledger.plans.common import Star, log, read_star, run_timestamp
 from giftledger.plans.sql_text import ENRICHED_CTE, FACT_CTE, mean_2dp, pct_2dp
@@ -140,6 +141,7 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
     that the datasets built on sums and counts read instead of the fact.
     """
     inp = inputs(star, years, cube=cube)
+    inp.top = R.top_contributor_rows(inputs(star, cube=cube))
     ts = run_timestamp()
 
     def filtered(builder):
@@ -150,7 +152,7 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
         "by_year": filtered(gold.summary_by_year),
         "by_district": R.top_districts(inp),
         "by_contributor_type": filtered(gold.summary_by_contributor_type),
-        "top_contributors": filtered(gold.summary_top_contributors),
+        "top_contributors": A.stamp(R.top_contributor_rows(inp), ts).select(*gold.TOP_COLUMNS),
         "party_share": R.party_share(inp),
         "province_summary": R.top_contributor_provinces(inp),
         "multi_party_donors": R.multi_party_top_donors(inp),
@@ -178,7 +180,7 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
 
 def register_views(star: Star, years=None, prefix: str = "") -> list:
     """Register the four star tables and the 27 datasets as temporary views
-    (lazy: nothing runs until a view is queried). Returns the view names."""
+    (only the top donors are ranked right away). Returns the view names."""
     names = []
     tables = {"contributions": star.contributions, "contributors": star.contributors,
               "recipients": star.recipients, "electoral_events": star.events}

@@ -73,12 +73,6 @@ def _write_star(spark, raw: DataFrame, keyed: DataFrame, out_root: str, ts, layo
     return report
 
 
-def _built(spark: SparkSession, root: str) -> str:
-    out = scratch_folder(spark, "star")
-    build_star_schema_tables(read_raw(spark, root), out)
-    return out
-
-
 def clean_filing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, deduplicated raw rows with casts, totals and fiscal year."""
     return C.clean_filing_rows(read_raw(spark, root))
@@ -86,23 +80,28 @@ def clean_filing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Run the star-schema job; returns one row per written table with its row count."""
-    out = _built(spark, root)
-    rows = [(name, read_table(spark, out, name).count()) for name in
-            (RECIPIENTS, CONTRIBUTORS, EVENTS, CONTRIBUTIONS)]
+    out = scratch_folder(spark, "star")
+    try:
+        report = build_star_schema_tables(read_raw(spark, root), out)
+    finally:
+        remove_staged(spark, out)
+    rows = [(name, report[name]) for name in (RECIPIENTS, CONTRIBUTORS, EVENTS, CONTRIBUTIONS)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def build_recipients_dim(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, _built(spark, root), RECIPIENTS)
+    return ST.recipients(clean_filing_rows(spark, root))
 
 
 def build_contributors_dim(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, _built(spark, root), CONTRIBUTORS)
+    return ST.contributors(ST.with_keys(clean_filing_rows(spark, root)))
 
 
 def build_events_dim(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, _built(spark, root), EVENTS)
+    return ST.electoral_events(ST.with_keys(clean_filing_rows(spark, root)))
 
 
 def build_contributions_fact(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, _built(spark, root), CONTRIBUTIONS)
+    # staged first, since the ids depend on the rows' places
+    keyed, _ = stage(ST.with_keys(clean_filing_rows(spark, root)), "clean_filing_rows")
+    return ST.contributions(keyed, run_timestamp())

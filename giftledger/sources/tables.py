@@ -116,9 +116,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders that this process named; nothing else is ever removed.
+_SCRATCH_FOLDERS: set[str] = set()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/giftledger/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/giftledger/{label}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH_FOLDERS.add(path)
+    return path
 
 
 def stage(df: DataFrame, label: str):
@@ -130,9 +136,9 @@ def stage(df: DataFrame, label: str):
 
 
 def remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder made by ``stage`` in this run (and nothing else)."""
-    if "/giftledger/" not in path:
-        raise ValueError(f"{path} is not a staging folder of this library")
+    """Delete a folder that ``scratch_folder`` named in this run (and nothing else)."""
+    if path not in _SCRATCH_FOLDERS:
+        raise ValueError(f"{path} is not a scratch folder of this run")
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -142,19 +148,27 @@ def remove_staged(spark: SparkSession, path: str) -> None:
 _SIZE_CHECKS: dict = {}
 
 
+def _input_version(df: DataFrame, max_files: int = 100):
+    """Files behind ``df`` with their times of writing; None without files or with very many."""
+    files = df.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in files]
+    return frozenset((f, p.getFileSystem(conf).getFileStatus(p).getModificationTime()) for f, p in zip(files, paths))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
     DataFrame is returned and Spark plans a shuffle join (adaptive execution
     may still pick a broadcast from real sizes at run time). A check is
-    remembered for the same plan over the same input files, so a run that
-    joins one dimension many times counts it once.
+    remembered for the same plan over the same input files as long as they are
+    not written again, so a run that joins one dimension many times counts it once.
     """
-    try:
-        key = (df.semanticHash(), hash(frozenset(df.inputFiles())), max_rows)
-    except Exception:
-        key = None
+    key = _input_version(df)
+    key = key and (df.semanticHash(), key, max_rows)
     small = _SIZE_CHECKS.get(key) if key else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
