@@ -135,10 +135,18 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, rate: float
 
 
 def training_texts(docs: DataFrame, limit: int = TRAINING_TEXTS) -> list[tuple[str, str]]:
-    """A bounded sample of whole texts with their languages, the same for the same rows."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = labelled.select("text", "lang").orderBy(F.xxhash64("text"), "lang").limit(limit)
-    return [tuple(r) for r in rows.collect()]
+    """A bounded sample of whole texts with their languages, the same for the same rows.
+
+    Rows are first thinned by a hash to about twice ``limit``, so that the driver
+    never gets ``limit`` texts from every partition.
+    """
+    labelled = docs.where(F.col("lang").isNotNull())
+    share = 2 * limit / max(1, labelled.count())
+    draw = F.xxhash64("doc_id", "text")
+    if share < 1:
+        labelled = labelled.where(draw < int(share * 2**64) - 2**63)
+    rows = labelled.where(F.col("text").rlike(r"\p{L}")).select("text", "lang", draw.alias("draw"))
+    return [(r.text, r.lang) for r in rows.orderBy("draw", "text", "lang").limit(limit).collect()]
 
 
 def predict(docs: DataFrame, net: Network | None) -> DataFrame:
