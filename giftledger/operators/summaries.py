@@ -111,8 +111,12 @@ def by_contributor_type(fact: DataFrame) -> DataFrame:
 
 
 def by_year(fact: DataFrame) -> DataFrame:
-    """Annual summary; the median is approximate, everything else exact."""
-    return fact.groupBy("fiscal_year").agg(
+    """Annual summary; the median is approximate, everything else exact.
+
+    The median is computed apart from the distinct counts: together, Spark
+    keeps a median sketch for every donor.
+    """
+    totals = fact.groupBy("fiscal_year").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("non_monetary_amount", "total_non_monetary"),
         _sum("total_amount", "total_amount"),
@@ -120,10 +124,13 @@ def by_year(fact: DataFrame) -> DataFrame:
         _donors(),
         F.count_distinct("recipient_id").alias("unique_recipients"),
         _mean("monetary_amount", "avg_contribution"),
+    )
+    medians = fact.groupBy(F.col("fiscal_year").alias("_year")).agg(
         F.percentile_approx("monetary_amount", 0.5, MEDIAN_ACCURACY)
         .cast("decimal(12,2)")
         .alias("median_contribution"),
     )
+    return totals.join(medians, F.col("fiscal_year").eqNullSafe(F.col("_year"))).drop("_year")
 
 
 def sorted_set(c: str) -> Column:
