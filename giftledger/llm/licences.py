@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.sources.tables import stage
@@ -32,13 +33,14 @@ NOTICES = {
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
 
-# What a line must contain to be taken for a notice.
-MENTION = "licen"
-
 _WORD = r"[\p{L}\p{N}]+"
 _LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"({_WORD})"), F.lit(1))
+
+
 def notice_weights(notices: dict[str, str]) -> tuple[list[tuple[str, str, float, float]], float]:
     """Rows (word, licence, weight in the unit vector of its notice, idf), and the idf of any other word."""
     words = {name: Counter(re.findall(r"[^\W_]+", text.lower())) for name, text in notices.items()}
@@ -51,18 +53,38 @@ def notice_weights(notices: dict[str, str]) -> tuple[list[tuple[str, str, float,
     return rows, math.log(1 + len(notices))
 
 
+def can_match(words: Column, weights: list[tuple[str, str, float, float]], similarity: float) -> Column:
+    """Whether the distinct ``words`` of a text leave room for ``similarity`` with any notice.
+
+    The cosine with a notice is at most the length of the part of its unit vector that lies in the shared words.
+    """
+    masses: dict[str, dict[str, float]] = {}
+    for word, name, weight, _ in weights:
+        masses.setdefault(name, {})[word] = weight**2
+    bound = similarity**2 - 1e-8
+    # fewer words than the heaviest of a notice that reach the bound are never enough
+    least = min(1 + sum(total < bound for total in accumulate(sorted(m.values(), reverse=True))) for m in masses.values())
+    known = F.array(*[F.struct(F.array(*map(F.lit, m)).alias("words"), F.array(*map(F.lit, m.values())).alias("masses")) for m in masses.values()])
+
+    def enough(found: Column) -> Column:
+        shared = lambda n: F.aggregate(F.zip_with(n["words"], n["masses"], lambda w, m: F.when(F.array_contains(found, w), m).otherwise(0.0)),
+                                       F.lit(0.0), lambda total, m: total + m)
+        return (F.size(found) >= least) & F.exists(known, lambda n: shared(n) >= bound)
+
+    # the lambda variable makes sure that the words are looked up once
+    return F.exists(F.array(F.array_intersect(words, F.array(*map(F.lit, sorted({w[0] for w in weights}))))), enough)
+
+
 def own_licences(files: DataFrame, notices: dict[str, str] | None = None, similarity: float = SIMILARITY) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of the files with a line like a known notice.
 
-    Only lines that contain ``licen`` in any case are notices, as all of ``NOTICES`` do.
     The most similar notice counts, ties going to the first identifier in the alphabet.
     """
     weights, other_idf = notice_weights(notices or NOTICES)
     known = files.sparkSession.createDataFrame(weights, "word string, licence string, weight double, idf double")
-    mentions = files.where(F.col("path").isNotNull() & F.lower("text").contains(MENTION))
-    lines = F.filter(F.split(F.lower("text"), r"\R"), lambda line: line.contains(MENTION))
-    lines = (mentions.select("path", F.posexplode(lines).alias("line", "text"))
-             .select("path", "line", F.explode(F.regexp_extract_all("text", F.lit(f"({_WORD})"), 1)).alias("word")))
+    lines = F.filter(F.split(F.lower("text"), r"\R"), lambda line: can_match(_words(line), weights, similarity))
+    lines = (files.where("path IS NOT NULL").select("path", F.posexplode(lines).alias("line", "text"))
+             .select("path", "line", F.explode(_words(F.col("text"))).alias("word")))
     words, _ = stage(lines.groupBy("path", "line", "word").count(), "notices")
     idf = known.select("word", "idf").distinct()
     squares = (F.col("count") * F.coalesce("idf", F.lit(other_idf))) ** 2

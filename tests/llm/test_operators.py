@@ -142,6 +142,15 @@ def test_licences(spark):
                    None: (None, None)}
 
 
+def test_notices_without_the_word_licence(spark):
+    lines = {"a": ("Text\nCC BY-SA 4.0", "CC-BY-SA-4.0"), "b": ("Available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+             "c": ("// Use of this source code is governed by a BSD-style\n// license", "BSD-3-Clause"), "d": ("Summit by the source", None)}
+    files = spark.createDataFrame([(k, v[0]) for k, v in lines.items()], "path string, text string")
+    assert {r.path: r.licence for r in licences.file_licences(files).collect()} == {k: v[1] for k, v in lines.items()}
+    own = licences.file_licences(files, {"Own": "Summit by the source"}).where("licence = 'Own'").collect()
+    assert [r.path for r in own] == ["d"]
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
     rows = {r.doc_id: r for r in language.document_languages(spark, f"{folder}/sf0.01").collect()}
