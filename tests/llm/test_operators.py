@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -151,6 +152,18 @@ def test_notices_without_the_word_licence(spark):
     assert [r.path for r in own] == ["d"]
 
 
+def test_standard_texts_and_headers(spark):
+    texts = Path(licences.__file__).parent / "licence_texts"
+    gpl = "".join(f" * {line}\n" for line in licences.HEADERS["GPL-3.0"].splitlines())
+    cases = {"m/LICENSE": ("MIT License\n\nCopyright (c) 2020 A. Name\n\n" + (texts / "MIT.txt").read_text(), "MIT"), "m/src/x.py": ("x = 1", "MIT"),
+             "b/COPYING": ((texts / "BSD-2-Clause.txt").read_text(), "BSD-2-Clause"), "g/COPYING": ((texts / "GPL-2.0.txt").read_text(), "GPL-2.0"),
+             "s.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), "t.c": ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+             "u.c": (f"/*\n * Copyright (C) 2020 A. Name\n *\n{gpl} */\nint main() {{ return 0; }}\n", "GPL-3.0"),
+             "v.md": ("MIT License", "MIT"), "w.c": ("// SPDX-License-Identifier: Other-1.0", None), "n.txt": ("the software is of any use to the people", None)}
+    files = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "path string, text string")
+    assert {r.path: r.licence for r in licences.file_licences(files).collect()} == {k: v[1] for k, v in cases.items()}
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
     rows = {r.doc_id: r for r in language.document_languages(spark, f"{folder}/sf0.01").collect()}
