@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas, and passes them on
 to its ancestors, in full to the parent and less the further up. A container's
 points are discounted by the share of its text that is in links. The best container
-is taken, together with siblings that score well beside it.
+is taken, with the whole <article> or <main> around it, or else together with
+headings and siblings that are not mostly links.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget|header)(?:$|[\s_-])", re.IGNORECASE)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -155,11 +157,17 @@ def main_text(page: str | None) -> str:
     if not scored:
         return ""
     best = max(scored, key=_score)
-    taken = [best]
-    if best.parent:
+    taken, up = [best], best
+    marked = None
+    while up:
+        marked = up if up.tag in ("article", "main") else marked
+        up = up.parent
+    if marked:
+        taken = [marked]
+    elif best.parent:
         least = max(10.0, 0.2 * _score(best))
         taken = [c for c in best.parent.children if isinstance(c, Node) and not c.aside and (
-            c is best or _score(c) >= least or (c.tag == "p" and c.size > 80 and c.linked < 0.25 * c.size))]
+            c is best or c.tag in _HEADINGS or _score(c) >= least or c.linked < 0.25 * c.size)]
     lines = (" ".join(block.split()) for node in taken for block in _blocks(node))
     return "\n".join(line for line in lines if line)
 
