@@ -33,6 +33,8 @@ _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget|header)(?:$|[\s_-])", re.IGNORECASE)
+# Names of readers' comments, which can be longer than the article.
+_REPLIES = re.compile(r"(?:^|\s)(?:comments?|comment-?(?:list|body)|disqus|replies|respond|related)(?:$|\s)", re.IGNORECASE)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -42,18 +44,20 @@ _PASSED_ON = (1.0, 0.5, 0.25, 0.125)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "children", "aside", "points", "size", "linked", "reply")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.children: list[Node | str] = []
         self.points = 0.0
+        self.reply = False
         self.size = self.linked = 0
 
 
 def parse(page: str) -> Node:
     """The tree of a page, with missing end tags supplied; never fails."""
     root = node = Node("html", None)
+    named = []
     at = 0
     while at < len(page):
         tag = _MARKUP.search(page, at)
@@ -87,12 +91,43 @@ def parse(page: str) -> Node:
         names = " ".join(filter(None, (x for m in _NAMES.findall(tag[3]) for x in m))) if tag[3] else ""
         aside = name in _ASIDE or bool(names and name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(names))
         new = Node(name, node, aside)
+        new.reply = bool(names and _REPLIES.search(names))
+        if aside and name not in _ASIDE:
+            named.append(new)
         node.children.append(new)
         if name not in _VOID and not tag[3].endswith("/"):
             node = new
+    if named:
+        _keep_wrappers(root, named)
     return root
 
 
+def _keep_wrappers(root: Node, named: list[Node]) -> None:
+    """Clear the mark of elements that only their name makes asides, but that hold the article.
+
+    These hold every <article> or every <main> of the page, or more than half of its paragraph text.
+    """
+    order = [root]
+    for node in order:
+        order += [c for c in node.children if isinstance(c, Node)]
+    held: dict[int, list[int]] = {}
+    for node in reversed(order):
+        counts = [0, 0, 0]
+        for child in node.children:
+            if isinstance(child, Node):
+                counts = [a + b for a, b in zip(counts, held[id(child)])]
+            elif node.tag == "p" or node.tag in _INLINE:
+                counts[2] += len(child.strip())
+        if node.tag in ("article", "main") and not node.reply:
+            counts[node.tag == "main"] += 1
+        held[id(node)] = counts
+    whole = held[id(root)]
+    for node in named:
+        articles, mains, text = held[id(node)]
+        if (articles and articles == whole[0]) or (mains and mains == whole[1]) or (not node.reply and 2 * text > whole[2]):
+            node.aside = False
+
+
 def _blocks(node: Node) -> Iterator[str]:
     """Text of the blocks below a node in page order, without what is not article."""
     line: list[str] = []

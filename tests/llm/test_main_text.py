@@ -14,3 +14,12 @@ def test_heading_and_short_section_stay():
         assert html_text.main_text(f"<nav>Menu</nav><{tag}><h1>Head</h1><div>{BODY}</div><aside>Ad</aside></{tag}>") == whole
         page = f"<{tag}><section>{BODY}</section><section><p>Short end.</p></section></{tag}><footer>f</footer>"
         assert html_text.main_text(page) == "\n".join([*PARAGRAPHS, "Short end."])
+
+
+def test_wrapper_named_like_an_aside_stays():
+    text = "\n".join(PARAGRAPHS)
+    for name in ("content has-sidebar", "content-sidebar-wrap"):
+        for inner in (BODY, f"<article>{BODY}</article>", f"<main>{BODY}</main>"):
+            page = f'<div class="{name}">{inner}<div class="sidebar"><p>Links</p></div></div>'
+            assert html_text.main_text(page) == text
+    assert html_text.main_text(f'<div><p>Short, but the article.</p></div><div class="comments">{BODY}</div>') == "Short, but the article."
