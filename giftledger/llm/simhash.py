@@ -191,13 +191,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of their near-duplicate group.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without ``doc_id`` stay.
+    Where a ``doc_id`` repeats, its texts are told apart: each text is judged in its own
+    group, and of rows with the same id and text one stays. Rows without
+    ``doc_id`` stay.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    if not groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
-    return docs.join(broadcast_if_small(extra, BROADCAST_IDS), "doc_id", "left_anti")
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        groups = near_duplicates(docs, shingle_words, radius)
+        extra = groups.where("doc_id != component_id").select("doc_id").distinct()
+        return docs.join(broadcast_if_small(extra, BROADCAST_IDS), "doc_id", "left_anti")
+    text = "_text"
+    while text in docs.columns:
+        text += "_"
+    named = docs.withColumn(text, F.xxhash64("text"))
+    known = named.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", text])
+    groups = near_duplicates(known.select(F.struct("doc_id", text).alias("doc_id"), "text"), shingle_words, radius)
+    extra = groups.where("doc_id != component_id").select("doc_id.*")
+    kept = known.join(broadcast_if_small(extra, BROADCAST_IDS), ["doc_id", text], "left_anti")
+    return kept.unionByName(named.where("doc_id IS NULL")).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
