@@ -26,8 +26,8 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "
 # A new element of these ends an open one of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
-_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object", "video", "audio",
-          "head"}
+_ASIDE = {"nav", "header", "footer", "aside", "button", "select", "label", "legend", "menu", "dialog", "svg", "canvas", "object",
+          "video", "audio", "head"}
 # Words in class, id or role that mark what is not part of the article.
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu|"
@@ -36,8 +36,8 @@ _ASIDE_NAME = re.compile(
 # Names of readers' comments, which can be longer than the article.
 _REPLIES = re.compile(r"(?:^|\s)(?:comments?|comment-?(?:list|body)|disqus|replies|respond|related)(?:$|\s)", re.IGNORECASE)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)>?", re.DOTALL)
+_NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 # A container's own share of the points of a paragraph 0, 1, 2 ... levels below it.
 _PASSED_ON = (1.0, 0.5, 0.25, 0.125)
@@ -54,6 +54,17 @@ class Node:
         self.size = self.linked = 0
 
 
+def _names(tag: str, attributes: str) -> str:
+    """Class, id and role of an element.
+
+    The id of a heading or section is often made from the words of its title, so a
+    heading's doesn't count, and a section's only if it is a single word.
+    """
+    found = [(kind.lower(), "".join(values)) for kind, *values in _NAMES.findall(attributes)]
+    titled = tag in _HEADINGS or tag == "section"
+    return " ".join(v for kind, v in found if kind != "id" or not titled or (tag == "section" and v.isalpha()))
+
+
 def parse(page: str) -> Node:
     """The tree of a page, with missing end tags supplied; never fails."""
     root = node = Node("html", None)
@@ -88,8 +99,9 @@ def parse(page: str) -> Node:
                 up = up.parent
             if up.tag == "p" or up.tag in _CLOSES.get(name, ()):
                 node = up.parent or up
-        names = " ".join(filter(None, (x for m in _NAMES.findall(tag[3]) for x in m))) if tag[3] else ""
-        aside = name in _ASIDE or bool(names and name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(names))
+        names = _names(name, tag[3]) if tag[3] else ""
+        aside = name in _ASIDE or name == "form" or bool(
+            names and name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(names))
         new = Node(name, node, aside)
         new.reply = bool(names and _REPLIES.search(names))
         if aside and name not in _ASIDE:
@@ -103,7 +115,7 @@ def parse(page: str) -> Node:
 
 
 def _keep_wrappers(root: Node, named: list[Node]) -> None:
-    """Clear the mark of elements that only their name makes asides, but that hold the article.
+    """Clear the mark of forms and of elements that only their name makes asides, if they hold the article.
 
     These hold every <article> or every <main> of the page, or more than half of its paragraph text.
     """
@@ -185,6 +197,22 @@ def _score(node: Node) -> float:
     return node.points * (1 - node.linked / node.size if node.size else 0) * (1.5 if node.tag in ("article", "main") else 1)
 
 
+def _part_of_article(best: Node, good: list[Node]) -> Node:
+    """The highest element around ``best`` that has no part in common with another good container."""
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    level = {id(node): i for i, node in enumerate(path)}
+    highest = 1
+    for node in good:
+        below = None
+        while id(node) not in level:
+            below, node = node, node.parent
+        if below:  # not itself around the best one
+            highest = max(highest, level[id(node)])
+    return path[highest - 1]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: blocks joined by line feeds, white space inside them reduced to single spaces."""
     root = parse(page or "")
@@ -201,8 +229,9 @@ def main_text(page: str | None) -> str:
         taken = [marked]
     elif best.parent:
         least = max(10.0, 0.2 * _score(best))
-        taken = [c for c in best.parent.children if isinstance(c, Node) and not c.aside and (
-            c is best or c.tag in _HEADINGS or _score(c) >= least or c.linked < 0.25 * c.size)]
+        part = _part_of_article(best, [c for c in scored if _score(c) >= least])
+        taken = [c for c in part.parent.children if isinstance(c, Node) and not c.aside and (
+            c is part or c.tag in _HEADINGS or _score(c) >= least or c.linked < 0.25 * c.size)]
     lines = (" ".join(block.split()) for node in taken for block in _blocks(node))
     return "\n".join(line for line in lines if line)
 
