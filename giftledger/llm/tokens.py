@@ -35,6 +35,9 @@ class Encoder(dict):
     def __init__(self, vocabulary: bytes):
         content = json.loads(vocabulary)
         special = {t["content"] for t in content["added_tokens"] if t["special"]}
+        self._special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in content["added_tokens"] if t["special"]}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         letters = _byte_of_letter()
         ranks = {bytes(letters[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -49,7 +52,16 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit numbers."""
+        """The ids of ``text`` as little-endian 32-bit numbers.
+
+        Where the text spells out a special token, that token's id stands for it.
+        """
+        if self._special_pattern and self._special_pattern.search(text):
+            parts = self._special_pattern.split(text)
+            return b"".join(self._special.get(part) or self._encode_plain(part) for part in parts if part)
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
         if _ADJACENT_SPACES.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")

@@ -85,8 +85,7 @@ def test_tokens_and_packing(docs):
     vocabulary = packing.read_vocabulary()
     own = tokens.Encoder(vocabulary)
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE))
-    public.encode_special_tokens = True
-    for text in ("", " a", "a  b \n c ", "don't 12 é–ü <|endoftext|>", "x\ty\n"):
+    for text in ("", " a", "a  b \n c ", "don't 12 é–ü <|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>  x", "x\ty\n"):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == public.encode(text, add_special_tokens=False).ids
     rows = packing.pack_documents(docs, vocabulary, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
     by = rows.groupby("sequence_id").length
