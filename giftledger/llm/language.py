@@ -102,7 +102,8 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, rate: float
     target = np.concatenate([label[p[1] + first] for p, first in parts])
     length = np.concatenate([p[2] for p, _ in parts])
     # as many windows of each language, so that frequent ones are not preferred
-    draw = rng.permutation(np.flatnonzero(length >= min(32, length.max())))
+    longest = np.array([length[target == k].max(initial=0) for k in range(len(names))])
+    draw = rng.permutation(np.flatnonzero(length >= np.minimum(32, longest[target])))
     each = TRAINING_WINDOWS // len(names)
     draw = np.concatenate([np.resize(own, each) for k in range(len(names)) if len(own := draw[target[draw] == k])])
     total = FILTERS * len(WIDTHS)

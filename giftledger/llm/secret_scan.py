@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from giftledger.operators.skew import join_weighted
 from giftledger.sources.tables import append_table, read_table, scratch_folder, stage
 
-# Up to so many contents to scan are looked up by broadcast (about 60 bytes each).
-BROADCAST_CONTENTS = 500_000
+# Up to so many contents to scan are looked up by broadcast (about 300 bytes each).
+BROADCAST_CONTENTS = 150_000
 
 
 @dataclass(frozen=True)
