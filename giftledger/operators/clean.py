@@ -11,7 +11,7 @@ whole-stage-codegen stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions import standardize as S
@@ -29,6 +29,11 @@ from giftledger.schemas import (
     SENTINEL_COLUMNS,
     SOURCE_COLUMNS,
 )
+from giftledger.sources.tables import broadcast_if_small
+
+
+# Landing files up to this number are numbered by a broadcast table (about 150 bytes each).
+BROADCAST_LOADS = 200_000
 
 
 def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
@@ -36,13 +41,17 @@ def drop_exact_duplicates(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
 
     Values are compared exactly, so rows that differ by a space both stay.
     The kept lineage is the copy with the smallest ``_source_file``, then
-    ``_ingested_at``. Map-side partial aggregation collapses repeats before
-    the shuffle, so even a row copied millions of times costs one row per map
-    task.
+    ``_ingested_at``. While grouping, a number in that order stands for both: numbers
+    are aggregated by hashing, where texts would need a sort of all rows. Map-side
+    partial aggregation collapses repeats before the shuffle, so even a row copied
+    millions of times costs one row per map task.
     """
-    lineage = F.min(F.struct(*[F.col(c) for c in LINEAGE_COLUMNS])).alias("_lineage")
-    return raw.groupBy(*columns).agg(lineage).select(
-        *columns, *[F.col(f"_lineage.{c}").alias(c) for c in LINEAGE_COLUMNS])
+    loads = raw.select(*[F.col(c).alias(f"_{c}") for c in LINEAGE_COLUMNS]).distinct()
+    in_order = Window.orderBy(*[f"_{c}" for c in LINEAGE_COLUMNS])
+    loads = broadcast_if_small(loads.withColumn("_load", F.row_number().over(in_order)), BROADCAST_LOADS)
+    same_load = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINEAGE_COLUMNS]
+    kept = raw.join(loads, same_load).groupBy(*columns).agg(F.min("_load").alias("_load"))
+    return kept.join(loads, "_load").select(*columns, *[F.col(f"_{c}").alias(c) for c in LINEAGE_COLUMNS])
 
 
 def repair_text_columns(df: DataFrame, columns=REPAIRED_COLUMNS, passes: int = 2,

@@ -102,11 +102,14 @@ def value_counts(df: DataFrame, column: str, like: str | None = None) -> DataFra
         F.col("value_count").desc())
 
 
-def find_values(df: DataFrame, column: str, patterns) -> DataFrame:
-    """Distinct non-NULL values matching any of the LIKE patterns."""
-    v = F.col(column)
-    cond = reduce(lambda a, b: a | b, [v.like(p) for p in patterns])
-    return df.where(v.isNotNull() & cond).select(v.alias("value")).distinct()
+def find_values(df: DataFrame, patterns: dict) -> DataFrame:
+    """Distinct non-NULL values of each column that match any of its LIKE patterns.
+
+    ``patterns`` maps columns to lists of patterns. All columns are looked at in one pass.
+    """
+    found = [F.when(reduce(lambda a, b: a | b, [F.col(c).like(p) for p in likes]),
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, likes in patterns.items()]
+    return df.select(F.inline(F.array_compact(F.array(*found)))).distinct()
 
 
 # Text fragments that betray mojibake in a cleaned table.

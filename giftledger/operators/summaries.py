@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from giftledger.config import TOP_CONTRIBUTORS_PER_YEAR
 from giftledger.functions.util import exact_mean, percent
-from giftledger.sources.tables import stage
 
 MONEY = "decimal(14,2)"
 
@@ -110,27 +109,69 @@ def by_contributor_type(fact: DataFrame) -> DataFrame:
     return share_of_group(agg, "total_amount", "fiscal_year", "pct_of_total_amount")
 
 
-def by_year(fact: DataFrame) -> DataFrame:
-    """Annual summary; the median is approximate, everything else exact.
+def median_by(counts: DataFrame, by: str) -> DataFrame:
+    """Exact lower median of ``monetary_amount`` per ``by``, from ``gift_count`` rows per amount.
 
-    The median is computed apart from the distinct counts: together, Spark
-    keeps a median sketch for every donor.
+    Its input has one row per distinct amount, however many gifts there are.
     """
-    totals = fact.groupBy("fiscal_year").agg(
+    per_amount = (counts.where(F.col("monetary_amount").isNotNull()).groupBy(by, "monetary_amount")
+                  .agg(F.sum("gift_count").alias("n")))
+    group = Window.partitionBy(by)
+    running = F.sum("n").over(group.orderBy("monetary_amount"))
+    return (per_amount.withColumns({"up_to": running, "total": F.sum("n").over(group)})
+            .where(F.col("up_to") * 2 >= F.col("total")).groupBy(by)
+            .agg(F.min("monetary_amount").cast("decimal(12,2)").alias("median_contribution")))
+
+
+def by_year_from_parts(cube: DataFrame, amounts: DataFrame) -> DataFrame:
+    """The annual summary from the gift cube and the gifts counted by amount (see ``gift_parts``)."""
+    totals = cube.groupBy("fiscal_year").agg(
         _sum("monetary_amount", "total_monetary"),
         _sum("non_monetary_amount", "total_non_monetary"),
         _sum("total_amount", "total_amount"),
-        _count(),
+        gift_count(cube),
         _donors(),
         F.count_distinct("recipient_id").alias("unique_recipients"),
-        _mean("monetary_amount", "avg_contribution"),
+        _mean("monetary_amount", "avg_contribution", cube),
     )
-    medians = fact.groupBy(F.col("fiscal_year").alias("_year")).agg(
-        F.percentile_approx("monetary_amount", 0.5, MEDIAN_ACCURACY)
-        .cast("decimal(12,2)")
-        .alias("median_contribution"),
+    medians = median_by(amounts, "fiscal_year").withColumnRenamed("fiscal_year", "_year")
+    return totals.join(F.broadcast(medians), F.col("fiscal_year").eqNullSafe(F.col("_year")), "left").drop("_year")
+
+
+def by_year(fact: DataFrame) -> DataFrame:
+    """The annual summary from single gifts, in one pass.
+
+    Gifts are counted per year and donor, per year and recipient, and per year and amount at
+    once. The number of groups gives the distinct counts, and the amounts with their
+    counts give the median: a year's row holds one entry per distinct amount.
+    """
+    keys = ["contributor_key", "recipient_id", "monetary_amount"]
+    parts = fact.groupingSets([["fiscal_year", k] for k in keys], "fiscal_year", *keys).agg(
+        F.grouping_id().alias("part"), F.count(F.lit(1)).alias("n"), F.count("monetary_amount").alias("given"),
+        *[F.sum(c).alias(f"sum_{c}") for c in ("monetary_amount", "non_monetary_amount", "total_amount")])
+    donor, recipient, amount = (F.col("part") == bits for bits in (0b011, 0b101, 0b110))
+
+    def total(c: str, dtype: str = MONEY) -> Column:
+        return F.sum(F.when(donor, F.col(c))).cast(dtype)
+
+    entry = F.when(amount & F.col("monetary_amount").isNotNull(), F.struct("monetary_amount", "n"))
+    years = parts.groupBy("fiscal_year").agg(
+        total("sum_monetary_amount").alias("total_monetary"),
+        total("sum_non_monetary_amount").alias("total_non_monetary"),
+        total("sum_total_amount").alias("total_amount"),
+        total("n", "bigint").alias("contribution_count"),
+        F.count(F.when(donor, F.col("contributor_key"))).alias("unique_contributors"),
+        F.count(F.when(recipient, F.col("recipient_id"))).alias("unique_recipients"),
+        exact_mean(F.sum(F.when(donor, F.col("sum_monetary_amount"))), total("given", "bigint")).cast(MONEY).alias("avg_contribution"),
+        F.sort_array(F.collect_list(entry)).alias("amounts"),
+        total("given", "bigint").alias("given"),
     )
-    return totals.join(medians, F.col("fiscal_year").eqNullSafe(F.col("_year"))).drop("_year")
+    none = F.struct(F.lit(0).cast("bigint").alias("up_to"), F.lit(None).cast("decimal(12,2)").alias("median"))
+    median = F.aggregate("amounts", none, lambda seen, x: F.struct(
+        (seen["up_to"] + x["n"]).alias("up_to"),
+        F.when(seen["median"].isNull() & ((seen["up_to"] + x["n"]) * 2 >= F.col("given")), x["monetary_amount"])
+        .otherwise(seen["median"]).cast("decimal(12,2)").alias("median")))
+    return years.withColumn("median_contribution", median["median"]).drop("amounts", "given")
 
 
 def sorted_set(c: str) -> Column:
@@ -187,15 +228,13 @@ def top_contributors(fact: DataFrame, contributors: DataFrame,
                      n: int = TOP_CONTRIBUTORS_PER_YEAR) -> DataFrame:
     """The ``n`` largest donors of each fiscal year with their donor attributes.
 
-    Ranking runs on the aggregated donor-years. The kept rows (at most ``n`` per
-    year) are written as a staging table right away, so that looking up their
-    donors does not read the gifts again.
+    Ranking runs on the aggregated donor-years, and donors are looked up for the
+    kept rows only.
     """
-    from giftledger.operators.enrich import with_contributor_for_few
+    from giftledger.operators.enrich import with_contributor
 
-    top, _ = stage(top_per_year(donor_year_parties(fact), n), "top_contributors")
-    return with_contributor_for_few(top, contributors).withColumn(
-        "parties_contributed_to", F.concat_ws(", ", "parties"))
+    top = with_contributor(top_per_year(donor_year_parties(fact), n), contributors)
+    return top.withColumn("parties_contributed_to", F.concat_ws(", ", "parties"))
 
 
 def reconcile_totals(party: DataFrame, year: DataFrame, tolerance: str = "0.01",

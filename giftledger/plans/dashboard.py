@@ -134,14 +134,16 @@ def frequent_small_donations(spark: SparkSession, root: str, years=None) -> Data
     return R.frequent_small_donations(_inp(spark, root, years))
 
 
-def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) -> dict:
+def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None,
+                       top: DataFrame | None = None) -> dict:
     """All 27 datasets, by their dashboard names, for one year selection.
 
     ``cube`` is an optional pre-aggregated gift table (``reports.gift_cube``)
-    that the datasets built on sums and counts read instead of the fact.
+    that the datasets built on sums and counts read instead of the fact, and
+    ``top`` the top donors of all years, if they were ranked before.
     """
     inp = inputs(star, years, cube=cube)
-    inp.top = R.top_contributor_rows(inputs(star, cube=cube))
+    inp.top = top if top is not None else R.top_contributor_rows(inputs(star, cube=cube))
     ts = run_timestamp()
 
     def filtered(builder):
@@ -179,8 +181,7 @@ def dashboard_datasets(star: Star, years=None, cube: DataFrame | None = None) ->
 
 
 def register_views(star: Star, years=None, prefix: str = "") -> list:
-    """Register the four star tables and the 27 datasets as temporary views
-    (only the top donors are ranked right away). Returns the view names."""
+    """Register the four star tables and the 27 datasets as temporary views. Returns the view names."""
     names = []
     tables = {"contributions": star.contributions, "contributors": star.contributors,
               "recipients": star.recipients, "electoral_events": star.events}
@@ -196,11 +197,15 @@ def refresh_dashboard(star: Star, out_root: str, years=None) -> DataFrame:
     # One pass over the fact builds the gift cube; most datasets then read the
     # cube (one row per donor, recipient and event) instead of the fact.
     cube, cube_path = stage(R.gift_cube(star.contributions, star.events, star.recipients), "gift_cube")
+    staged = [cube_path]
     try:
-        datasets = dashboard_datasets(star, years, cube=cube)
+        top, top_path = stage(R.top_contributor_rows(inputs(star, cube=cube)), "top_contributors")
+        staged.append(top_path)
+        datasets = dashboard_datasets(star, years, cube, top)
         write_tables((df, table_path(out_root, name), {}) for name, df in datasets.items())
     finally:
-        remove_staged(spark, cube_path)
+        for path in staged:
+            remove_staged(spark, path)
     counts = row_counts({name: spark.read.parquet(table_path(out_root, name)) for name in datasets})
     log.info("dashboard datasets written to %s: %s", out_root, counts)
     return spark.createDataFrame(sorted(counts.items()), "dataset string, row_count bigint")

@@ -74,14 +74,22 @@ def montreal_city_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.value_counts(read_raw(spark, root), "contributor_city", "%MONTR%")
 
 
-def garbled_district_values(spark: SparkSession, root: str) -> DataFrame:
-    """Raw district names still holding a stray ``Â``."""
-    return P.find_values(read_raw(spark, root), "electoral_district", ["%Â%"])
+#: Patterns of garbled district names and of party names with variant spellings.
+SUSPECT_VALUES = {
+    "electoral_district": ["%Â%"],
+    "political_party_of_recipient": ["%Bloc%", "%Parti%"],
+}
+
+
+def find_values(spark: SparkSession, root: str, patterns=SUSPECT_VALUES) -> DataFrame:
+    """Raw values that match any of their column's patterns."""
+    return P.find_values(read_raw(spark, root), patterns)
 
 
 def party_spelling_values(spark: SparkSession, root: str) -> DataFrame:
     """Raw party names containing Bloc or Parti, to spot variant spellings."""
-    return P.find_values(read_raw(spark, root), "political_party_of_recipient", ["%Bloc%", "%Parti%"])
+    parties = {k: v for k, v in SUSPECT_VALUES.items() if k == "political_party_of_recipient"}
+    return find_values(spark, root, parties).select("value")
 
 
 def encoding_artifacts(spark: SparkSession, root: str) -> DataFrame:
@@ -219,8 +227,12 @@ SELECT contributor_city AS value, count(*) AS value_count
 FROM filing_rows WHERE contributor_city LIKE '%MONTR%' GROUP BY contributor_city
 """
 
-GARBLED_DISTRICT_VALUES_SQL = """
-SELECT DISTINCT electoral_district AS value FROM filing_rows WHERE electoral_district LIKE '%Â%'
+FIND_VALUES_SQL = """
+SELECT DISTINCT 'electoral_district' AS column_name, electoral_district AS value
+FROM filing_rows WHERE electoral_district LIKE '%Â%'
+UNION ALL
+SELECT DISTINCT 'political_party_of_recipient', political_party_of_recipient
+FROM filing_rows WHERE political_party_of_recipient LIKE '%Bloc%' OR political_party_of_recipient LIKE '%Parti%'
 """
 
 PARTY_SPELLING_VALUES_SQL = """

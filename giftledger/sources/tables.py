@@ -145,6 +145,13 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def written_at(spark: SparkSession, path: str) -> int | None:
+    """When the table at ``path`` was last written whole (milliseconds); None if there is none."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+
+
 _SIZE_CHECKS: dict = {}
 
 

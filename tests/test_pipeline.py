@@ -12,12 +12,15 @@ from giftledger.sources.tables import read_log, read_table, scratch_folder, tabl
 def test_pipeline_stops_after_a_failed_stage(spark, sf001):
     out = scratch_folder(spark, "test-pipeline")
     result = run_pipeline(spark, out, raw=read_raw(spark, sf001))
-    status = {stage: s for stage, s, _ in result.stages}
-    assert status["ingest"] == "SKIPPED" and status["star_schema"] == "OK"
-    assert status["contributor_names"] == "OK"
+    status = {stage: s for stage, s, _, _ in result.stages}
+    assert status["ingest"] == "SKIPPED" and status["star_schema"] == "PASS"
+    assert status["names"] == "PASS"
     # the rebuilt recipients include ones without a party, so the summary checks fail
-    assert status["summaries"] == "FAILED" and result.failed_stage == "summaries"
+    assert status["summaries"] == "FAIL" and result.failed_stage == "summaries"
     assert status["compliance"] == "SKIPPED"
+    rows = {stage: n for stage, _, n, _ in result.stages}
+    assert rows["ingest"] is None and rows["compliance"] is None
+    assert rows["summaries"] == read_table(spark, out, "contributions_by_party").count()  # written before its check failed
     log = read_log(spark, table_path(out, "data_quality_log"))
     phases = {r.phase: r.n for r in log.groupBy("phase").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert phases == {"dq_silver_contributors": 3, "phase_3": 9}
@@ -32,14 +35,22 @@ def test_pipeline_stops_after_a_failed_stage(spark, sf001):
 def test_pipeline_can_log_failed_checks_and_go_on(spark, sf001):
     out = scratch_folder(spark, "test-pipeline-warn")
     result = run_pipeline(spark, out, raw=read_raw(spark, sf001), stop_on_failed_checks=False)
-    status = {stage: s for stage, s, _ in result.stages}
-    assert status["summaries"] == "OK" and status["compliance"] == "OK"
+    status = {stage: s for stage, s, _, _ in result.stages}
+    assert status["summaries"] == "PASS" and status["compliance"] == "PASS"
     log = read_log(spark, table_path(out, "data_quality_log"))
     assert log.where(F.col("status") == "FAIL").count() >= 1
     assert log.where(F.col("phase") == "phase_4").count() == 5
     assert read_table(spark, out, "compliance_flags").count() > 0
 
 
+def test_missing_landing_file_fails_the_first_stage(spark):
+    out = scratch_folder(spark, "test-pipeline-missing")
+    result = run_pipeline(spark, out, landing_paths=[f"{out}/none.csv"])
+    assert [(stage, status, n) for stage, status, n, _ in result.stages] == [
+        ("ingest", "FAIL", None), *[(s, "SKIPPED", None) for s in ("star_schema", "names", "summaries", "compliance")]]
+    assert "none.csv" in result.error
+
+
 def test_command_line_star_and_dashboard(spark, sf0001, capsys):
     from giftledger.__main__ import main
 

@@ -17,7 +17,7 @@ CASES = [
     (PF.non_numeric_values, PF.NON_NUMERIC_VALUES_SQL, None),
     (PF.province_counts, PF.PROVINCE_COUNTS_SQL, None),
     (PF.montreal_city_counts, PF.MONTREAL_CITY_COUNTS_SQL, None),
-    (PF.garbled_district_values, PF.GARBLED_DISTRICT_VALUES_SQL, None),
+    (PF.find_values, PF.FIND_VALUES_SQL, None),
     (PF.party_spelling_values, PF.PARTY_SPELLING_VALUES_SQL, None),
     (PF.encoding_artifacts, PF.ENCODING_ARTIFACT_COUNTS_SQL,
      ["table_name", "column_name", "marker", "row_count"]),
