@@ -121,10 +121,11 @@ def apply_optional_repairs(df: DataFrame, literals: bool = False, party_labels:
 
 def clean_rows(dedup: DataFrame, passes: int = 2, drop_circumflex_a: bool = True,
                literals: bool = False, party_labels: bool = False,
-               montreal: bool = False) -> DataFrame:
+               montreal: bool = False, keep=()) -> DataFrame:
     """All cleaning steps after deduplication, in the scheduled order.
 
     The three opt-in repairs, when asked for, run right after the text repair.
+    ``keep`` names further columns to pass on unchanged.
     """
     df = repair_text_columns(dedup, passes=passes, drop_circumflex_a=drop_circumflex_a)
     df = apply_optional_repairs(df, literals, party_labels, montreal)
@@ -134,10 +135,30 @@ def clean_rows(dedup: DataFrame, passes: int = 2, drop_circumflex_a: bool = True
     df = df.withColumn("contribution_received_date", S.fix_year_typo("contribution_received_date"))
     df = cast_columns(df)
     df = derive_measures(df)
-    return df.select(*SOURCE_COLUMNS, *LINEAGE_COLUMNS, "total_amount", "fiscal_year")
+    return df.select(*SOURCE_COLUMNS, *LINEAGE_COLUMNS, "total_amount", "fiscal_year", *keep)
 
 
 def clean_filing_rows(raw: DataFrame, passes: int = 2, drop_circumflex_a: bool = True,
                       **optional_repairs) -> DataFrame:
     """Deduplicate, then clean raw filing rows (lazy; see ``plans.star``)."""
     return clean_rows(drop_exact_duplicates(raw), passes, drop_circumflex_a, **optional_repairs)
+
+
+# Columns whose values a cleaning rule can turn into NULL.
+PARSED_COLUMNS = ("recipient_id", "fiscal_election_date", "contribution_received_date", "contributor_province",
+                  *AMOUNT_COLUMNS)
+
+
+def cleaning_losses(raw: DataFrame, columns=PARSED_COLUMNS) -> DataFrame:
+    """Filled-in raw values that cleaning turns into NULL, with the records and money they touch.
+
+    Repeated records count once. ``total_amount`` sums what the cleaned records hold, so an
+    amount that was lost itself adds nothing.
+    """
+    before = {f"_raw_{c}": F.col(c) for c in columns}
+    cleaned = clean_rows(drop_exact_duplicates(raw).withColumns(before), keep=list(before))
+    lost = [F.when(F.col(f"_raw_{c}").rlike(r"\S") & F.col(c).isNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value"))) for c in columns]
+    return (cleaned.select("total_amount", F.inline(F.array_compact(F.array(*lost))))
+            .groupBy("column_name", "raw_value")
+            .agg(F.count(F.lit(1)).alias("record_count"), F.sum("total_amount").cast("decimal(23,2)").alias("total_amount")))

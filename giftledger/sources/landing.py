@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from giftledger.functions.standardize import parse_date
 from giftledger.sources.tables import write_table
 
 RAW_ENCODING = "ISO-8859-1"
@@ -116,3 +117,26 @@ def ingest_landing(spark: SparkSession, paths, target_path: str,
     written = spark.read.parquet(target_path)
     report = {"rows": written.count(), "columns": len(written.columns)}
     return report
+
+
+# The stored raw table keeps each fiscal year in a folder of its own.
+YEAR_FOLDER = "filing_year"
+
+
+def filing_year() -> Column:
+    """Year of a raw record's fiscal/election date; NULL if the date is missing or invalid."""
+    return F.year(parse_date("fiscal_election_date"))
+
+
+def write_raw_by_year(raw: DataFrame, target_path: str) -> None:
+    """Write the raw table with one folder per fiscal year, so that a year can be exchanged alone."""
+    write_table(raw.withColumn(YEAR_FOLDER, filing_year()), target_path, partition_by=[YEAR_FOLDER])
+
+
+def replace_fiscal_year(delivery: DataFrame, target_path: str, year: int) -> None:
+    """Exchange the stored records of ``year`` for those of ``delivery``.
+
+    Only that year's folder is written; delivered records of other years are not taken. A
+    delivery without any record of the year leaves the year empty.
+    """
+    delivery.where(filing_year() == year).write.mode("overwrite").parquet(f"{target_path}/{YEAR_FOLDER}={year}")

@@ -1,64 +1,20 @@
 """Summary tables kept current as contributions arrive.
 
 A file stream takes new contributions. Each of its batches is summed into parts
-(``operators.gifts``) and written under the batch's number; the five summary tables are then built
-from the parts of all batches, never from earlier contributions. A batch that was stopped half-way
-runs again with the same files and writes the same folder, so nothing is lost or counted
-twice. Every ``MERGE_EVERY`` batches their parts are merged into one table, so a run reads few rows
-however long the history is.
-
-Folders under the state folder: ``_checkpoint`` (which files were taken), ``batches``, and ``merged``.
-Batches up to a merged one are not read any more and may be deleted.
+(``operators.gifts``), and the five summary tables are built from the parts of all batches,
+never from earlier contributions. See ``streaming.batches`` for stops and restarts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from giftledger.operators.gifts import amounts_of, cube_of, gift_parts, merge_parts
 from giftledger.plans.common import Star, log, run_timestamp
 from giftledger.plans.gold import write_summaries
-
-MERGE_EVERY = 50
-
-
-def _batch_parts(spark: SparkSession, state: str, after: int, upto: int) -> DataFrame:
-    batches = spark.read.parquet(f"{state}/batches")
-    return batches.where((F.col("batch") > after) & (F.col("batch") <= upto)).drop("batch")
-
-
-def parts_until(spark: SparkSession, state: str, upto: int, merge_every: int = MERGE_EVERY) -> DataFrame:
-    """Parts of all batches up to number ``upto``: the latest merged table and the batches after it."""
-    merged = (upto + 1) // merge_every * merge_every - 1
-    if merged < 0:
-        return _batch_parts(spark, state, -1, upto)
-    base = spark.read.parquet(f"{state}/merged/upto={merged}")
-    return base if merged == upto else base.unionByName(_batch_parts(spark, state, merged, upto))
-
-
-def take_new_contributions(spark: SparkSession, source: str, state: str, max_files_per_batch: int | None = None,
-                           merge_every: int = MERGE_EVERY) -> None:
-    """Sum all contribution files in ``source`` that no earlier run took."""
-
-    def keep(batch: DataFrame, number: int) -> None:
-        gift_parts(batch).write.mode("overwrite").parquet(f"{state}/batches/batch={number}")
-        if (number + 1) % merge_every == 0:
-            before = [parts_until(spark, state, number - merge_every, merge_every)] if number >= merge_every else []
-            new = _batch_parts(spark, state, number - merge_every, number)
-            for parts in before:
-                new = new.unionByName(parts)
-            merge_parts(new).write.mode("overwrite").parquet(f"{state}/merged/upto={number}")
-
-    reader = (spark.readStream.schema(spark.read.parquet(source).schema)
-              .option("maxFileAge", "36500d").option("recursiveFileLookup", "true"))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    query = (reader.parquet(source).writeStream.foreachBatch(keep)
-             .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+from giftledger.streaming.batches import MERGE_EVERY, BatchTable, take_new_files
 
 
 def update_summaries(spark: SparkSession, source: str, star: Star, state: str, out_root: str,
@@ -69,9 +25,11 @@ def update_summaries(spark: SparkSession, source: str, star: Star, state: str, o
     ``star`` gives the dimensions. The tables are written again even without new
     contributions, so a run that stopped before writing them is made up for.
     """
-    take_new_contributions(spark, source, state, max_files_per_batch, merge_every)
-    last = spark.read.parquet(f"{state}/batches").agg(F.max("batch")).first()[0]
-    parts = parts_until(spark, state, last, merge_every)
+    table = BatchTable(spark, f"{state}/gifts", merge_parts, merge_every)
+    take_new_files(spark, source, f"{state}/_checkpoint", lambda batch, number: table.put(gift_parts(batch), number),
+                   max_files_per_batch)
+    last = table.last()
+    parts = table.until(last)
     write_summaries(star, out_root, run_ts or run_timestamp(), cube_of(parts, star.events, star.recipients),
                     amounts_of(parts, star.events))
     log.info("summaries in %s hold contributions up to batch %s", out_root, last)
