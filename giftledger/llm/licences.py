@@ -249,9 +249,11 @@ def file_licences(files: DataFrame, notices: dict[str, str] | None = None, simil
     nearest = (directories.select("directory", F.explode(above).alias("above")).join(licensed, "above")
                .groupBy("directory").agg(F.max_by(F.struct("from", "inherited"), F.length("above")).alias("near")))
     own = own.select(F.col("path").alias("own_path"), F.col("licence").alias("own_licence"))
-    joined = (files.withColumn("directory_", directory).join(own, F.col("path") == F.col("own_path"), "left")
-              .join(nearest, F.col("directory_") == F.col("directory"), "left"))
+    # the rows as given are kept apart, so that their columns may have any names
+    rows = files.select(F.struct("*").alias("file"), F.col("path").alias("file_path"), directory.alias("file_directory"))
+    joined = (rows.join(own, F.col("file_path") == F.col("own_path"), "left")
+              .join(nearest, F.col("file_directory") == F.col("directory"), "left"))
     return joined.select(
-        *[files[c] for c in files.columns], F.coalesce("own_licence", "near.inherited").alias("licence"),
+        "file.*", F.coalesce("own_licence", "near.inherited").alias("licence"),
         F.when(F.col("own_licence").isNotNull(), "notice").when(F.col("near").isNotNull(), "directory").alias("licence_origin"),
-        F.when(F.col("own_licence").isNotNull(), F.col("path")).otherwise(F.col("near.from")).alias("licence_from"))
+        F.when(F.col("own_licence").isNotNull(), F.col("file_path")).otherwise(F.col("near.from")).alias("licence_from"))

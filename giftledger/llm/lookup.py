@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 48 << 20
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name`` with as many underscores added as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_light(rows: DataFrame, payload: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``rows`` for a broadcast join when they measure at most ``max_bytes``.
 

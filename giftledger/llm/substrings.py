@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftledger.llm.lookup import broadcast_if_light
+from giftledger.llm.lookup import broadcast_if_light, free_name
 from giftledger.llm.words import (
     NOT_SPACE,
     covered,
@@ -266,13 +266,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     added = ["n_words", "n_removed", "kept_sha256"]
     docs = docs.drop(*added)
-    found, _ = stage(repeated_spans(docs, window).toDF("__doc", "__spans"), "repeats")
-    near = broadcast_if_light(found, "__spans")
+    doc, repeats = free_name("repeated_doc", docs), free_name("repeats", docs)
+    found, _ = stage(repeated_spans(docs, window).toDF(doc, repeats), "repeats")
+    near = broadcast_if_light(found, repeats)
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, spans = batch.column("text"), batch.column("__spans")
+            text, spans = batch.column("text"), batch.column(repeats)
             texts, n_words, n_removed, digests = [], [], [], []
             for first, last, data, offsets in text_slices(text):
                 words = find_words(data, offsets, NOT_SPACE)
@@ -300,7 +301,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     schema = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint"),
                                "kept_sha256": F.lit("")}).schema
-    return docs.join(near, F.col("doc_id") == F.col("__doc"), "left").drop("__doc").mapInArrow(cut, schema)
+    return docs.join(near, F.col("doc_id") == F.col(doc), "left").drop(doc).mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

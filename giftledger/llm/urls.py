@@ -37,7 +37,8 @@ class Rule:
         return self.host + self.path
 
     def pattern(self) -> re.Pattern:
-        return re.compile(rf"(?:[^/]*\.)?{re.escape(self.host)}{re.escape(self.path)}", re.DOTALL)
+        end = "" if self.path else r"(?=/|\Z)"
+        return re.compile(rf"(?:[^/]*\.)?{re.escape(self.host)}{re.escape(self.path)}{end}", re.DOTALL)
 
     def tokens(self) -> set[str]:
         """Tokens that every matching address contains whole; the last of the path may go on there."""
@@ -65,10 +66,9 @@ def split_url(url: str = "url") -> tuple:
 def token_counts(addresses: DataFrame, tokens: set[str]) -> dict[str, int]:
     """In how many rows each of the given tokens occurs."""
     found = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({_TOKEN})")))
-    rows = addresses.select(F.explode(found).alias("token"))
-    if len(tokens) <= 10_000:
-        rows = rows.where(F.col("token").isin(*tokens))
-    return {r[0]: r[1] for r in rows.groupBy("token").count().collect() if r[0] in tokens}
+    wanted = addresses.sparkSession.createDataFrame([(t,) for t in sorted(tokens)], "token string")
+    rows = addresses.select(F.explode(found).alias("token")).join(F.broadcast(wanted), "token", "left_semi")
+    return dict(map(tuple, rows.groupBy("token").count().collect()))
 
 
 def index_rules(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, list[Rule]]:

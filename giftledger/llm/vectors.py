@@ -26,6 +26,7 @@ from giftledger.sources.tables import read_table, stage
 PAGE = 1_024  # entries of a page
 TREE_VECTORS = 16_384  # vectors of a tree
 QUERY_BLOCK = 1_024  # queries sent to a tree together
+GROUP_BLOCKS = 64  # blocks of queries that a task holds; more repeat the tree in further tasks
 
 # Sums of products stay exact in double precision below this length squared.
 _EXACT = 2.0**52
@@ -140,10 +141,12 @@ def top_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     part = F.pmod(F.xxhash64("vec_id"), F.lit(trees)).cast("int")
     queries = rows.where(is_query).select("vec_id", "vector")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    # each block of queries goes to every tree, as one row
+    groups = -(-blocks // GROUP_BLOCKS)
+    # each block of queries goes to every tree, as one row; a task gets one tree and one group of blocks
     packed = (queries.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block"))
               .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-              .select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "block", "queries"))
+              .select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
+                      (F.col("block") % groups).cast("int").alias("group"), "queries"))
 
     def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -161,7 +164,8 @@ def top_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64)] * 3
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    found = (rows.select(part.alias("tree"), "vec_id", "vector").groupBy("tree").cogroup(packed.groupBy("tree"))
+    index = rows.select(part.alias("tree"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "vec_id", "vector")
+    found = (index.groupBy("tree", "group").cogroup(packed.groupBy("tree", "group"))
              .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
