@@ -97,3 +97,11 @@ def test_ingest_fails_on_a_file_with_another_header(spark):
     assert good.columns[:2] == ["form_id", "monetary_amount"]
     with pytest.raises(Exception):
         load_landing_files(spark, [os.path.join(folder, n) for n in files]).collect()
+
+
+def test_lines_of_spaces_are_no_records(spark, tmp_path):
+    from giftledger.sources.landing import read_raw_csv
+
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n   \n\n,\n3\n")
+    assert sorted(map(tuple, read_raw_csv(spark, str(tmp_path / "a.csv"), ["x", "y"]).collect()), key=str) == [
+        ("1", "2"), ("3", None), (None, None)]
