@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from giftledger.operators.skew import join_weighted
 from giftledger.sources.tables import append_table, read_table, scratch_folder, stage
 
-# Up to so many contents to scan are looked up by broadcast (about 300 bytes each).
-BROADCAST_CONTENTS = 150_000
-
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -124,10 +121,10 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[SecretRule] =
     contents = ids.groupBy("content_id").agg(F.min("row_id").alias("row_id"))
     unseen, _ = stage(contents.join(seen, "content_id", "left").withColumn("missing", missing).drop("seen")
                       .where("size(missing) > 0"), "unseen")
-    n = unseen.count()
-    if n:
-        lookup = F.broadcast(unseen) if n <= BROADCAST_CONTENTS else unseen.hint("shuffle_hash")
-        append_table(_scan(addressed.select("content_id", "row_id", "_text").join(lookup, ["content_id", "row_id"]), rules), ledger)
+    if not unseen.isEmpty():
+        # texts meet the list of unseen contents in a shuffle at any size; rows with one content go to different tasks
+        texts = addressed.select("content_id", "row_id", "_text").join(unseen.hint("shuffle_hash"), ["content_id", "row_id"])
+        append_table(_scan(texts, rules), ledger)
 
     order = F.create_map(*[F.lit(v) for i, r in enumerate(rules) for v in (r.key, i)])
     name = F.create_map(*[F.lit(v) for r in rules for v in (r.key, r.name)])
