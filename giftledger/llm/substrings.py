@@ -9,9 +9,9 @@ its word sequence also begins earlier in the corpus. Overlapping removed windows
 together form the maximal repeated passage.
 
 Hashes travel in packed arrays, one row for each task's share of a bucket
-instead of one row for each word, and only one entry for each distinct sequence
-in a task. A passage that a third of all documents share therefore costs one
-entry a task.
+instead of one row for each word. A task compares the sequences of about a
+million words before it sends them, and sends one entry for all that are equal.
+So no task has to hold all copies of a passage that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -87,6 +87,34 @@ def _packed_rows(rows) -> pa.RecordBatch:
                            ["bucket", "part", "hashes", "places"])
 
 
+def _runs(first: np.ndarray, copy: np.ndarray) -> np.ndarray:
+    """Pairs of words as runs in which both count up by one: first word, its copy and the length, as rows."""
+    order = np.argsort(copy, kind="stable")
+    first, copy = first[order], copy[order]
+    begins = np.flatnonzero(np.append(True, (np.diff(first) != 1) | (np.diff(copy) != 1))[:len(copy)])
+    return np.stack([first[begins], copy[begins], np.diff(begins, append=len(copy))])
+
+
+def _with_copies(hits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Sorted ``hits`` and the copies that ``runs`` names for them, sorted."""
+    first, copy, length = runs
+    lo, hi = np.searchsorted(hits, first), np.searchsorted(hits, first + length)
+    n = hi - lo
+    which = np.arange(n.sum()) + np.repeat(lo - (np.cumsum(n) - n), n)
+    return np.sort(np.append(hits, hits[which] + np.repeat(copy - first, n)))
+
+
+def _in_order(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of ``at`` by hash and place, which rows of it repeat the hash before, and which are at a later place."""
+    order = np.lexsort((at[:, 1], at[:, 0], hashes[:, 0]))
+    h, at = hashes[order], at[order]
+    again = np.zeros(len(h), dtype=bool)
+    again[1:] = np.all(h[1:] == h[:-1], axis=1)
+    # the same place may come twice when rows repeat a doc_id
+    first = np.maximum.accumulate(np.where(again, 0, np.arange(len(h))))
+    return order, again, again & np.any(at != at[first], axis=1)
+
+
 def _top(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -113,11 +141,21 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             nonlocal packs
             part, h, at = f"{task.partitionId()}-{packs}", np.concatenate(hashes), np.concatenate(places)
             packs += 1
-            rows = [(b, part, _planes((h[i] >> np.uint64(32 - bits)).astype(np.uint32)), _planes(at[i]))
+            # one entry for equal blocks, at the first of them, tells if there are several and if any is indexed
+            order = np.argsort(h, kind="stable")
+            h, at = h[order], at[order]
+            new = np.append(True, h[1:] != h[:-1])[:len(h)]
+            heads, word = np.flatnonzero(new), at >> 1
+            copies = _runs(word[heads][np.cumsum(new)[~new] - 1].astype(np.int64), word[~new].astype(np.int64))
+            if len(h):
+                several = np.diff(heads, append=len(h)) > 1
+                h, at = h[heads], 4 * word[heads] + 2 * several + np.bitwise_or.reduceat(at & 1, heads)
+            rows = [(b, part, _planes((h[i] >> np.uint64(32 - bits)).astype(np.uint32)), _planes(at[i].astype(np.uint32)))
                     for b, i in _deal(_top(h, bits), bits)]
-            # which document holds which words goes along to where the part is put together again
-            rows.append((zlib.crc32(part.encode()) % (1 << bits), part, None,
-                         np.concatenate(ids).tobytes() + np.concatenate(sizes).astype(np.int64).tobytes()))
+            # which document holds which words, and the copies, go along to where the part is put together again
+            own = np.concatenate(ids)
+            rows.append((zlib.crc32(part.encode()) % (1 << bits), part, None, np.concatenate(
+                [[len(own)], own, np.concatenate(sizes), copies.ravel()]).astype(np.int64).tobytes()))
             return pa.record_batch([pa.array(c, k) for c, k in zip(
                 zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
                 ["bucket", "part", "hashes", "places"])
@@ -155,11 +193,11 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if len(index):
                 slot = np.minimum(np.searchsorted(index, h), len(index) - 1)
                 slot[index[slot] != h] = len(index)
-                twice = np.bincount(slot, minlength=len(index) + 1) > 1
+                twice = np.bincount(slot, 1 + (at >> 1 & 1), len(index) + 1) > 1
                 twice[-1] = False
                 hit = twice[slot]
                 ends = np.cumsum([len(x) for x in hashes])
-                found = [(p, (at[e - len(x):e][hit[e - len(x):e]] >> 1).tobytes()) for p, x, e in zip(parts, hashes, ends)]
+                found = [(p, (at[e - len(x):e][hit[e - len(x):e]] >> 2).tobytes()) for p, x, e in zip(parts, hashes, ends)]
         part = pa.array([p for p, x in found if x], pa.string())
         hits = pa.array([x for _, x in found if x], pa.binary())
         return pa.concat_tables([
@@ -168,8 +206,10 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def place(rows: pa.Table) -> pa.Table:
         packed = np.frombuffer(rows["documents"].drop_null()[0].as_py(), np.int64)
-        ids, bounds = packed[:len(packed) // 2], np.append(0, np.cumsum(packed[len(packed) // 2:]))
+        ids, sizes, copies = np.split(packed[1:], [packed[0], 2 * packed[0]])
+        bounds = np.append(0, np.cumsum(sizes))
         hits = np.sort(np.frombuffer(b"".join(rows["hits"].drop_null().to_pylist()), np.uint32).astype(np.int64))
+        hits = _with_copies(hits, copies.reshape(3, -1))
         cuts = np.searchsorted(hits, bounds)
         some = np.flatnonzero(np.diff(cuts))
         # the windows that hold a whole block begin up to window - block words before it
@@ -199,8 +239,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
         def pack() -> pa.RecordBatch:
             h, at = np.concatenate(hashes), np.concatenate(keys)
+            order, again, later = _in_order(h, at)
+            first, repeats = order[~again], at[order[later]]
+            h, at = h[first], at[first]
+            # repeats that are certain already go by document; of each sequence, only the first place is compared on.
             # the second hash chooses the bucket, so both together tell sequences apart
-            return _packed_rows((b, _planes(h[i, 0]), _places(at[i])) for b, i in _deal(_top(h[:, 1], bits), bits))
+            return _packed_rows([
+                *((b, _planes(h[i, 0]), _places(at[i])) for b, i in _deal(_top(h[:, 1], bits), bits)),
+                *((b, None, _places(repeats[i])) for b, i in _deal(by_document(repeats, bits), bits))])
 
         for batch in batches:
             doc_ids, anchored = batch.column("doc_id").to_numpy(), batch.column("anchors")
@@ -222,18 +268,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         if held:
             yield pack()
 
+    def by_document(at: np.ndarray, bits: int) -> np.ndarray:
+        return _top(at[:, 0].astype(np.uint64) * _SPREAD, bits)
+
     def settle(rows: pa.Table) -> pa.Table:
-        h = np.concatenate([_from_planes(x.as_py(), np.uint64) for x in rows["hashes"]])
-        at = np.concatenate([_from_places(x.as_py()) for x in rows["places"]])
-        order = np.lexsort((at[:, 1], at[:, 0], h))
-        h, at = h[order], at[order]
-        later = np.zeros(len(h), dtype=bool)
-        later[1:] = h[1:] == h[:-1]
-        # the same place may come twice when rows repeat a doc_id
-        first = np.maximum.accumulate(np.where(later, 0, np.arange(len(h))))
-        at = at[later & np.any(at != at[first], axis=1)]
-        owner = _top(at[:, 0].astype(np.uint64) * _SPREAD, owner_bits)
-        return pa.Table.from_batches([_packed_rows((b, None, _places(at[i])) for b, i in _deal(owner, owner_bits))])
+        certain = rows.filter(rows["hashes"].is_null())
+        out = [(b >> (bits - owner_bits), None, p)
+               for b, p in zip(certain["bucket"].to_pylist(), certain["places"].to_pylist())]
+        rows = rows.filter(rows["hashes"].is_valid())
+        if len(rows):
+            h = np.concatenate([_from_planes(x.as_py(), np.uint64) for x in rows["hashes"]])
+            at = np.concatenate([_from_places(x.as_py()) for x in rows["places"]])
+            order, _, later = _in_order(h[:, None], at)
+            at = at[order[later]]
+            out += [(b, None, _places(at[i])) for b, i in _deal(by_document(at, owner_bits), owner_bits)]
+        return pa.Table.from_batches([_packed_rows(out)])
 
     def merge(rows: pa.Table) -> pa.Table:
         at = np.concatenate([_from_places(x.as_py()) for x in rows["places"]])

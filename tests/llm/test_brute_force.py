@@ -52,9 +52,10 @@ def test_near_duplicates(spark, tables):
     assert len(set(group.values())) < len(group) - 5
 
 
-def test_repeated_passages(spark, tables):
+def without_repeats(docs: list) -> dict:
+    """Words, removed words and the digest of the kept ones, for texts in the order of their ids."""
     seen, expected = set(), {}
-    for i, text in enumerate(texts()):
+    for i, text in enumerate(docs):
         words, drop = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set()
         for at in range(len(words) - 19):
             window = tuple(words[at:at + 20])
@@ -63,7 +64,26 @@ def test_repeated_passages(spark, tables):
             seen.add(window)
         kept = " ".join(w for at, w in enumerate(words) if at not in drop)
         expected[i] = (len(words), len(drop), hashlib.sha256(kept.encode()).hexdigest())
-    assert {r[0]: tuple(r)[1:] for r in substrings.document_repeats(spark, tables).collect()} == expected
+    return expected
+
+
+def test_repeated_passages(spark, tables):
+    assert {r[0]: tuple(r)[1:] for r in substrings.document_repeats(spark, tables).collect()} == without_repeats(texts())
+
+
+@pytest.mark.parametrize("gathered", [200, 2_000_000])
+def test_passage_in_a_third_of_all_documents(spark, monkeypatch, gathered):
+    monkeypatch.setattr(substrings, "_GATHERED_WORDS", gathered)
+    rng = random.Random(5)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(5, 60))) for _ in range(240)]
+    passage = " ".join(f"p{i}" for i in range(37))
+    docs = [f"{t} {passage} {t[:9]}" if i % 3 == 0 else t for i, t in enumerate(own)]
+    docs += ["same " * 500, "a b c " * 90, passage, " ".join([passage] * 4), "same " * 30]
+    rows = [(i, t) for i, t in enumerate(docs)]
+    rng.shuffle(rows)
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substrings.without_repeats(made).collect()}
+    assert got == without_repeats(docs)
 
 
 def test_benchmark_passages(spark, tables):
