@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftledger.operators.skew import join_spreading_hot_keys
 from giftledger.sources.tables import broadcast_if_small
 
 # Row bound under which the bounded dimensions (recipients, events) are broadcast.
@@ -50,6 +51,18 @@ def with_contributor(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS)
     return df.join(contributors.select("contributor_key", *attrs), "contributor_key", "left")
 
 
+def with_contributor_of_gifts(gifts: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS) -> DataFrame:
+    """Add donor attributes to single gifts, of which one donor may hold a large share.
+
+    A donor table of up to ``SMALL_DIMENSION_ROWS`` rows is broadcast. Beyond that, the
+    gifts of the busiest donors stay where they are read, and only the others are shuffled."""
+    dim = contributors.select("contributor_key", *attrs)
+    small = broadcast_if_small(dim, SMALL_DIMENSION_ROWS)
+    if small is not dim:
+        return gifts.join(small, "contributor_key", "left")
+    return join_spreading_hot_keys(gifts, dim, "contributor_key")
+
+
 def with_contributor_for_few(df: DataFrame, contributors: DataFrame, attrs=DONOR_ATTRS) -> DataFrame:
     """Add donor attributes to a result with a known small number of rows
     (a top-k). The donor table is first cut down to the result's keys with a
@@ -83,7 +96,7 @@ def enrich_contributions(contributions: DataFrame, recipients: DataFrame, events
     """Every contribution with party, district, entity, fiscal year and donor attributes."""
     df = with_fiscal_year(contributions, events)
     df = with_recipient(df, recipients)
-    df = with_contributor(df, contributors)
+    df = with_contributor_of_gifts(df, contributors)
     return df.select(*ENRICHED_COLUMNS)
 
 

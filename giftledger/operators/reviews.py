@@ -90,6 +90,21 @@ def disclosure_export(contributions: DataFrame, events: DataFrame, contributors:
     return listed.withColumn("_aggregated_at", F.lit(run_ts).cast("timestamp")).select(*CP.DISCLOSURE_COLUMNS)
 
 
+def donor_year_party_sums(gifts: DataFrame) -> DataFrame:
+    """One row per donor, fiscal year and party with the sums that pooled figures are made of."""
+    return gifts.groupBy("contributor_key", "fiscal_year", "political_party").agg(
+        F.sum("monetary_amount").alias("monetary"), F.count("monetary_amount").alias("monetary_gifts"),
+        F.sum("total_amount").alias("total"), F.count(F.lit(1)).alias("gifts"))
+
+
+def by_overview_level(rows: DataFrame, figures) -> DataFrame:
+    """Each row once for every group of the overview that it belongs to, with ``level`` and ``label``."""
+    groups = {"all": F.lit(None).cast("string"), "year": F.col("fiscal_year").cast("string"),
+              "party": F.col("political_party"), "contributor_type": F.col("contributor_type")}
+    return rows.select(*figures, F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), label.alias("label")) for level, label in groups.items()])))
+
+
 def year_selection_overview(contributions: DataFrame, events: DataFrame, recipients: DataFrame,
                             contributors: DataFrame, years) -> DataFrame:
     """Figures pooled over ``years``: overall, per year, per party and per donor type.
@@ -99,15 +114,8 @@ def year_selection_overview(contributions: DataFrame, events: DataFrame, recipie
     gifts = E.filter_years(E.fact_with_year_party(
         contributions, events, recipients, ["contributor_key", "monetary_amount", "total_amount"],
         attrs=("political_party",)), years)
-    per_donor = gifts.groupBy("contributor_key", "fiscal_year", "political_party").agg(
-        F.sum("monetary_amount").alias("monetary"), F.count("monetary_amount").alias("monetary_gifts"),
-        F.sum("total_amount").alias("total"), F.count(F.lit(1)).alias("gifts"))
-    per_donor = E.with_contributor(per_donor, contributors, ["contributor_type"])
-    groups = {"all": F.lit(None).cast("string"), "year": F.col("fiscal_year").cast("string"),
-              "party": F.col("political_party"), "contributor_type": F.col("contributor_type")}
-    figures = ["contributor_key", "monetary", "monetary_gifts", "total", "gifts"]
-    rows = per_donor.select(*figures, F.inline(F.array(*[
-        F.struct(F.lit(level).alias("level"), label.alias("label")) for level, label in groups.items()])))
+    per_donor = E.with_contributor(donor_year_party_sums(gifts), contributors, ["contributor_type"])
+    rows = by_overview_level(per_donor, ["contributor_key", "monetary", "monetary_gifts", "total", "gifts"])
     # the overall row exists even when no gift is left
     nothing = per_donor.sparkSession.range(1).select(
         F.lit("all").alias("level"), F.lit(0).cast("bigint").alias("gifts"))

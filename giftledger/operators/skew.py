@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # At most so many keys are sent to every executor.
 HOT_KEYS = 20_000
 
+# The keys that ``join_spreading_hot_keys`` looks for, and how many candidates its sketch counts.
+FREQUENT_KEYS = 1_000
+COUNTED_KEYS = 16_384
+
 
 def join_weighted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str,
                   how: str = "inner", hot_keys: int = HOT_KEYS) -> DataFrame:
@@ -34,3 +38,25 @@ def join_weighted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight:
     spread = rows.join(hot_values, on, "inner")
     rest = rows.join(F.broadcast(lookup.where(hot).select(*on)), on, "left_anti")
     return spread.unionByName(rest.join(lookup.where(~hot).drop(weight), on, how))
+
+
+def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with ``lookup`` (one row per key) when nothing is known about the keys.
+
+    A sketch of frequent values finds up to ``FREQUENT_KEYS`` keys that hold the most
+    rows. Their lookup rows are broadcast, so rows with these keys, and rows without a
+    key, stay in the tasks that read them. The others meet in a shuffle, where no
+    key holds more than a small share. The sketch only decides which way a row goes;
+    the result is that of a plain join. ``how`` is ``left`` or ``inner``. ``rows`` is read three
+    times, first for its key alone, so it should be a table or close to one.
+    """
+    mark = "_hot"
+    while mark in rows.columns or mark in lookup.columns:
+        mark += "_"
+    top = rows.agg(F.call_function("approx_top_k", F.col(on), F.lit(FREQUENT_KEYS), F.lit(COUNTED_KEYS)).alias("top"))
+    hot = top.select(F.explode("top.item").alias(on)).where(F.col(on).isNotNull())
+    marked = rows.join(F.broadcast(hot.withColumn(mark, F.lit(True))), on, "left")
+    stays = F.col(mark).isNotNull() | F.col(on).isNull()
+    known = F.broadcast(lookup.join(F.broadcast(hot), on, "left_semi"))
+    return (marked.where(stays).drop(mark).join(known, on, how)
+            .unionByName(marked.where(~stays).drop(mark).join(lookup, on, how)))

@@ -124,7 +124,7 @@ def ineligible_contributions(spark: SparkSession, root: str) -> DataFrame:
     fact = E.fact_with_year_party(
         s.contributions, s.events, s.recipients,
         ["contribution_id", "contributor_key", "total_amount"], attrs=("political_party",))
-    fact = E.with_contributor(fact, s.contributors, ["contributor_type"])
+    fact = E.with_contributor_of_gifts(fact, s.contributors, ["contributor_type"])
     return CP.ineligible_contributions(fact)
 
 

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.functions.privacy import mask_columns
 from giftledger.operators import reviews as RV
+from giftledger.operators import year_sets as YS
 from giftledger.operators.enrich import filter_years
 from giftledger.plans import compliance, gold, names
-from giftledger.plans.common import CONTRIBUTORS, RAW_TABLE, read_star, run_timestamp
+from giftledger.plans.common import CONTRIBUTORS, RAW_TABLE, Star, read_star, run_timestamp
 from giftledger.plans.sql_text import ENRICHED_CTE, FACT_CTE, mean_2dp
-from giftledger.sources.tables import read_table, scratch_folder, stage
+from giftledger.sources.tables import (
+    read_table,
+    remove_staged,
+    scratch_folder,
+    stage,
+    table_path,
+    write_tables,
+)
 
 REFILED_CONTRIBUTORS = "refiled_contributors"
+YEAR_SUMS = "year_sums"
+YEAR_DONORS = "year_donors"
 RECENT_YEARS = (2025, 2026)
 VALUE_COUNT_REQUESTS = (
     (CONTRIBUTORS, "contributor_province", None),
@@ -51,6 +61,29 @@ def year_selection_overview(spark: SparkSession, root: str, years=RECENT_YEARS)
     return RV.year_selection_overview(s.contributions, s.events, s.recipients, s.contributors, years)
 
 
+def store_year_sets(star: Star, out_root: str) -> None:
+    """Write the two tables from which ``overview_of_years`` answers any choice of years."""
+    numbered, path = stage(YS.numbered_donors(star.contributions, star.events, star.recipients, star.contributors),
+                           "numbered-donors")
+    write_tables([
+        (YS.year_sums(numbered), table_path(out_root, YEAR_SUMS), {"layout": ["fiscal_year"], "bounded": True}),
+        (YS.year_donors(numbered), table_path(out_root, YEAR_DONORS), {"layout": ["fiscal_year"], "tiebreak": "bucket"}),
+    ])
+    remove_staged(numbered.sparkSession, path)
+
+
+def overview_of_years(spark: SparkSession, stored_root: str, years) -> DataFrame:
+    """Pooled figures for ``years`` from the tables of ``store_year_sets``; no contribution is read."""
+    return YS.pooled_overview(read_table(spark, stored_root, YEAR_SUMS), read_table(spark, stored_root, YEAR_DONORS), years)
+
+
+def stored_year_selection(spark: SparkSession, root: str, years=RECENT_YEARS) -> DataFrame:
+    """Store the donor sets of all years in a new folder, then pool ``years`` from them."""
+    stored = scratch_folder(spark, "year-sets")
+    store_year_sets(read_star(spark, root), stored)
+    return overview_of_years(spark, stored, years)
+
+
 def totals_as_of_load(spark: SparkSession, root: str) -> DataFrame:
     s = read_star(spark, root)
     return RV.totals_as_of_load(s.contributions, s.events, s.recipients)
