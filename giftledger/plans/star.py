@@ -21,6 +21,7 @@ from giftledger.plans.common import (
     read_raw,
     run_timestamp,
 )
+from giftledger.sources.layout import file_ranges, laid_out_by_all
 from giftledger.sources.tables import (
     remove_staged,
     read_table,
@@ -28,6 +29,7 @@ from giftledger.sources.tables import (
     scratch_folder,
     stage,
     table_path,
+    write_table,
     write_tables,
 )
 
@@ -105,3 +107,16 @@ def build_contributions_fact(spark: SparkSession, root: str) -> DataFrame:
     # staged first, since the ids depend on the rows' places
     keyed, _ = stage(ST.with_keys(clean_filing_rows(spark, root)), "clean_filing_rows")
     return ST.contributions(keyed, run_timestamp())
+
+
+def contributions_by_date_and_recipient(spark: SparkSession, root: str, out_path: str | None = None,
+                                        files: int | None = None) -> DataFrame:
+    """Write the contributions again so that filters on the date or on the recipient skip files.
+
+    They go to ``out_path``, a new folder under the checkpoint folder when not given.
+    Returns the range of dates and recipients in each file, which shows what a filter reads.
+    """
+    keys = ["contribution_received_date", "recipient_id"]
+    out_path = out_path or scratch_folder(spark, "contributions-by-date-and-recipient")
+    write_table(laid_out_by_all(read_table(spark, root, CONTRIBUTIONS), keys, "contribution_id", files), out_path)
+    return file_ranges(spark.read.parquet(out_path), keys)
