@@ -79,17 +79,22 @@ class Network:
         return z / z.sum(axis=1, keepdims=True)
 
 
-def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts cut into windows: bytes (zero-padded), text and length of each window."""
+def window_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts cut into windows: start, text and length in bytes of each window."""
     sizes = np.diff(offsets)
     count = -(-sizes // WINDOW_BYTES)
     text = np.repeat(np.arange(len(sizes)), count)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
     start = offsets[text] + nth * WINDOW_BYTES
-    length = np.minimum(offsets[text + 1] - start, WINDOW_BYTES)
-    padded = np.concatenate([data, np.zeros(WINDOW_BYTES, np.uint8)])
+    return start, text, np.minimum(offsets[text + 1] - start, WINDOW_BYTES)
+
+
+def read_windows(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The bytes of some windows, zero-padded. Takes several times their size in memory."""
     steps = np.arange(WINDOW_BYTES)
-    return np.where(steps < length[:, None], padded[start[:, None] + steps], 0).astype(np.uint8), text, length
+    found = data[np.minimum(start[:, None] + steps, len(data) - 1)]
+    found[steps >= length[:, None]] = 0
+    return found
 
 
 def train(texts: list[str], languages: list[str], epochs: int = 12, rate: float = 0.01) -> Network:
@@ -97,15 +102,17 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, rate: float
     rng = np.random.default_rng(7)
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages])
-    parts = [(cut_windows(data, offsets), first) for first, _, data, offsets in text_slices(pa.array(texts, pa.string()))]
-    windows = np.concatenate([p[0] for p, _ in parts])
-    target = np.concatenate([label[p[1] + first] for p, first in parts])
-    length = np.concatenate([p[2] for p, _ in parts])
+    encoded = [x.encode() for x in texts]
+    start, text, length = window_places(np.cumsum([0, *map(len, encoded)]))
+    target = label[text]
     # as many windows of each language, so that frequent ones are not preferred
     longest = np.array([length[target == k].max(initial=0) for k in range(len(names))])
     draw = rng.permutation(np.flatnonzero(length >= np.minimum(32, longest[target])))
     each = TRAINING_WINDOWS // len(names)
     draw = np.concatenate([np.resize(own, each) for k in range(len(names)) if len(own := draw[target[draw] == k])])
+    used, draw = np.unique(draw, return_inverse=True)
+    windows = read_windows(np.frombuffer(b"".join(encoded), np.uint8), start[used], length[used])
+    target = target[used]
     total = FILTERS * len(WIDTHS)
     net = Network(names, [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
                   np.zeros(total, np.float32), rng.normal(0, 0.3, (total, len(names))).astype(np.float32),
@@ -163,13 +170,14 @@ def predict(docs: DataFrame, net: Network | None) -> DataFrame:
             names, scores = [], []
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             for first, last, data, offsets in text_slices(batch.column("text")):
-                windows, text, _ = cut_windows(data, offsets)
-                characters = ((windows != 0) & (windows & 0xC0 != 0x80)).sum(axis=1)
+                start, text, length = window_places(offsets)
                 total = np.zeros((last - first, len(net.languages)))
-                for i in range(0, len(windows), _BATCH_WINDOWS):
+                for i in range(0, len(start), _BATCH_WINDOWS):  # a long text is never expanded at once
                     part = slice(i, i + _BATCH_WINDOWS)
-                    p = net.probabilities(net.pooled(windows[part]))
-                    np.add.at(total, text[part], p * characters[part, None])
+                    windows = read_windows(data, start[part], length[part])
+                    characters = ((windows != 0) & (windows & 0xC0 != 0x80)).sum(axis=1)
+                    p = net.probabilities(net.pooled(windows))
+                    np.add.at(total, text[part], p * characters[:, None])
                 total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
                 top = total.argmax(axis=1)
                 for d, ok in enumerate(lettered[first:last]):

@@ -1,7 +1,9 @@
-"""Rows that repeat an id, and languages that only have short texts. The texts are made up for the test."""
+"""Rows that repeat an id, languages that only have short texts, and very long texts. The texts are made up for the test."""
 
 from __future__ import annotations
 
+import numpy as np
+
 from giftledger.llm import language, simhash
 
 
@@ -20,3 +22,14 @@ def test_language_with_short_texts_only_is_learned(spark):
     docs = spark.createDataFrame([(1, "žluťoučký"), (2, texts[0]), (3, None)], "doc_id long, text string")
     found = {r[0]: r[1] for r in language.predict(docs, net).select("doc_id", "lang_pred").collect()}
     assert found == {1: "cs", 2: "en", 3: "und"}
+
+
+def test_score_of_a_long_text_covers_all_its_windows(spark):
+    net = language.train(["the cat and the dog"] * 20 + ["el gato y el perro"] * 20, ["en"] * 20 + ["es"] * 20, epochs=3)
+    text = "the dog saw the cat " * 5_000 + "el perro y el gato " * 9_000  # 271,000 bytes, more than one block
+    windows = [text[i:i + language.WINDOW_BYTES] for i in range(0, len(text), language.WINDOW_BYTES)]
+    padded = np.array([list(w.encode().ljust(language.WINDOW_BYTES, b"\0")) for w in windows], np.uint8)
+    want = np.average(net.probabilities(net.responses(padded)[0]), axis=0, weights=[len(w) for w in windows])
+    (row,) = language.predict(spark.createDataFrame([(1, text)], "doc_id long, text string"), net).collect()
+    assert row.lang_pred == net.languages[want.argmax()]
+    assert abs(row.score - want.max()) < 1e-5
