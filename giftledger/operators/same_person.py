@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from giftledger.operators.names import standardize_contributors
 from giftledger.operators.skew import join_weighted
 from giftledger.sources.tables import stage
 
-# Sorts after every donor key, so a group's smallest node is a donor.
-_AFTER_KEYS = "\U0010ffff"
-
 #: Details that tie donors together when all of a row's columns are filled in and equal.
 LINKING_DETAILS = (
     ("contributor_postal_code", "contributor_city"),
@@ -25,21 +24,32 @@ LINKING_DETAILS = (
 def linked_donor_groups(donors: DataFrame, details=LINKING_DETAILS) -> DataFrame:
     """``group_key`` (the smallest donor key) and ``group_size`` of every donor's circle.
 
-    Donors are tied through a node for each set of details, never to each other, so an
-    address that a third of all donors share adds one edge for each of them.
+    Donors are numbered, and each is tied to the lowest number that has the same details,
+    so an address that a third of all donors share adds one edge for each of them, and
+    only numbers travel while the circles are sought. Details of a single donor add none.
     """
-    clean = standardize_contributors(donors)
-    nodes = [F.when(_all_present(columns), F.concat(F.lit(f"{_AFTER_KEYS}{i}"), F.sha2(F.to_json(F.array(*columns)), 256)))
-             for i, columns in enumerate(details)]
-    edges = clean.select(F.col("contributor_key").alias("a"), F.explode(F.array_compact(F.array(*nodes))).alias("b"))
-    found = connected_components(edges).withColumnsRenamed({"node": "contributor_key", "component": "group_key"})
-    groups, _ = stage(donors.select("contributor_key").join(found, "contributor_key", "left").withColumn(
-        "group_key", F.coalesce("group_key", "contributor_key")), "donor_groups")
-    sizes, _ = stage(groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size")), "group_sizes")
-    return join_weighted(groups, sizes.withColumn("donors", F.col("group_size")), ["group_key"], "donors").select(
+    clean = standardize_contributors(donors).where(F.col("contributor_key").isNotNull())
+    columns = dict.fromkeys(c for detail in details for c in detail)
+    numbered, _ = stage(clean.select("contributor_key", *columns).withColumn("donor", F.monotonically_increasing_id()), "numbered_donors")
+    ties = [_ties_to_first(numbered, ["contributor_key"]),
+            *[_ties_to_first(numbered.where(_all_present(detail)), detail) for detail in details]]
+    found = connected_components(reduce(DataFrame.unionByName, ties)).withColumnsRenamed({"node": "donor", "component": "circle"})
+    circles, _ = stage(numbered.select("contributor_key", "donor").join(found, "donor", "left").select(
+        "contributor_key", F.coalesce("circle", "donor").alias("circle")), "donor_circles")
+    sizes, _ = stage(circles.groupBy("circle").agg(F.min("contributor_key").alias("group_key"), F.count(F.lit(1)).alias("group_size")),
+                     "circle_sizes")
+    return join_weighted(circles, sizes.withColumn("donors", F.col("group_size")), ["circle"], "donors").select(
         "contributor_key", "group_key", "group_size")
 
 
+def _ties_to_first(numbered: DataFrame, detail) -> DataFrame:
+    """Edges from each donor to the first one with the same ``detail``."""
+    shared, _ = stage(numbered.groupBy(*detail).agg(F.min("donor").alias("first"), F.count(F.lit(1)).alias("donors")).where("donors > 1"),
+                      "shared_details")
+    return join_weighted(numbered.select("donor", *detail), shared, detail, "donors").select(
+        F.col("donor").alias("a"), F.col("first").alias("b"))
+
+
 def _all_present(columns) -> Column:
     present = F.lit(True)
     for c in columns:

@@ -10,6 +10,7 @@ import pytest
 
 from giftledger.operators import giving, history, same_person
 from giftledger.operators.clean import PARSED_COLUMNS
+from giftledger.operators.components import connected_components
 from giftledger.operators.names import standardize_contributors
 from giftledger.plans import donors as D
 from giftledger.schemas import CONTRIBUTOR_COLUMNS, SOURCE_COLUMNS
@@ -63,6 +64,24 @@ def test_linked_donors_match_plain_python(spark, tables):
     assert max(sizes.values()) > 2
 
 
+def test_circles_are_sought_among_few_numbered_ties(spark, monkeypatch):
+    seen = []
+
+    def components(edges):
+        seen.append(edges)
+        return connected_components(edges)
+
+    monkeypatch.setattr(same_person, "connected_components", components)
+    people = [("e", "ANN", "LEROY", "OTTAWA", "ON", "K1A0A1"), ("d", "JO", "ROY", "OTTAWA", "ON", "K1A0A1"), ("c", "JO", "ROY", "HULL", "ON", "J8X1A1"),
+              ("b", "TOM", "ROSS", "LAVAL", "QC", "H7A0A1"), ("a", None, None, None, None, None), ("a", None, None, None, None, None)]
+    rows = [(key, "Individuals", None, last, first, None, city, province, postal) for key, first, last, city, province, postal in people]
+    donors = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CONTRIBUTOR_COLUMNS))
+    assert sorted(map(tuple, same_person.linked_donor_groups(donors).collect())) == [
+        ("a", "a", 2), ("a", "a", 2), ("b", "b", 1), ("c", "c", 3), ("d", "c", 3), ("e", "c", 3)]
+    assert [kind for _, kind in seen[0].dtypes] == ["bigint", "bigint"]
+    assert seen[0].where("a != b").count() == 3
+
+
 def test_names_one_edit_apart(spark):
     names = [("JOHN", "SMITH"), ("JON", "SMITH"), ("ANN", "LEROY"), ("ANN", "LE ROY"), ("JOHN", "SMYTHE"), ("JOHN", "SMIHT"), (" ", "X")]
     rows = [(str(i), "Individuals", None, last, first, None, None, None, None) for i, (first, last) in enumerate(names)]
