@@ -47,6 +47,10 @@ CONTRIBUTOR_ORDER = (
 EVENT_ORDER = ("electoral_event", "fiscal_election_date")
 
 
+# Keys of 64 hexadecimal digits, which are shuffled as 32 bytes.
+HASH_KEYS = ("contributor_key", "electoral_event_key")
+
+
 def smallest_row(df: DataFrame, keys, order) -> DataFrame:
     """Per ``keys``, the values of ``order`` from the smallest row, NULLs last.
 
@@ -56,13 +60,14 @@ def smallest_row(df: DataFrame, keys, order) -> DataFrame:
     ``min`` over a struct. Each column is preceded by its NULL flag inside the
     struct, so a NULL compares after any value.
     """
-    variants = df.select(*keys, *order).distinct()
+    hashes = [k for k in keys if k in HASH_KEYS]
+    variants = df.select(*keys, *order).withColumns({k: F.unhex(k) for k in hashes}).distinct()
     fields = []
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(c)]
     best = F.min(F.struct(*fields)).alias("_best")
     return variants.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+        *[F.lower(F.hex(k)).alias(k) if k in hashes else k for k in keys], *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 def with_keys(clean: DataFrame) -> DataFrame:

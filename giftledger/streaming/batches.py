@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftledger.sources.tables import COMPACT
+
 MERGE_EVERY = 50
 
 
@@ -28,9 +30,10 @@ class BatchTable:
 
     def put(self, rows: DataFrame, number: int) -> None:
         """Write the rows of batch ``number``."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batches/batch={number}")
+        rows.write.options(**COMPACT).mode("overwrite").parquet(f"{self.path}/batches/batch={number}")
         if (number + 1) % self.merge_every == 0:
-            self.merge(self._until(number, number - self.merge_every)).write.mode("overwrite").parquet(f"{self.path}/merged/upto={number}")
+            merged = self.merge(self._until(number, number - self.merge_every))
+            merged.write.options(**COMPACT).mode("overwrite").parquet(f"{self.path}/merged/upto={number}")
 
     def until(self, number: int) -> DataFrame | None:
         """Rows of all batches up to ``number``; None if there can't be any."""

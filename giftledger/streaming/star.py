@@ -1,8 +1,8 @@
 """The star schema kept current as raw filing rows are loaded.
 
-A file stream takes new raw rows. Records that an earlier load brought are recognised by a
-digest of their 27 source columns and dropped; the others are cleaned and appended to the
-contributions, with ids that never change. Each dimension keeps the smallest row of every
+A file stream takes new raw rows. Records that came before, in this load or an earlier one, are
+recognised by a digest of their 27 source columns and dropped; the others are cleaned and
+appended to the contributions, with ids that never change. Each dimension keeps the smallest row of every
 key and batch, and its table holds the smallest of those. Earlier loads are never read again.
 """
 
@@ -17,10 +17,10 @@ from giftledger.operators import clean as C
 from giftledger.operators import star as ST
 from giftledger.plans.common import CONTRIBUTIONS, CONTRIBUTORS, EVENTS, RECIPIENTS, log, run_timestamp
 from giftledger.schemas import CONTRIBUTION_COLUMNS, SOURCE_COLUMNS
-from giftledger.sources.tables import broadcast_if_small, remove_staged, stage, table_path, write_table, written_at
+from giftledger.sources.tables import COMPACT, broadcast_if_small, remove_staged, stage, table_path, write_table, written_at
 from giftledger.streaming.batches import MERGE_EVERY, BatchTable, take_new_files
 
-# Up to so many new records are looked for among the old ones by broadcast (about 60 bytes each).
+# Up to so many records are looked for among others by broadcast (about 60 bytes each).
 BROADCAST_RECORDS = 500_000
 
 #: Each dimension with its key, the columns that decide which row is the smallest, and its builder.
@@ -37,6 +37,27 @@ def record_digest(columns=SOURCE_COLUMNS) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
+def new_records(batch: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Each record of ``batch`` once, with its digest ``_record``, unless ``old`` holds that digest.
+
+    Only digests are shuffled to find the records that come again. All other rows stay in the
+    tasks that read them, as long as no more than ``BROADCAST_RECORDS`` records come again.
+    """
+    rows = batch.withColumn("_record", record_digest())
+    again = rows.groupBy("_record").agg(F.count(F.lit(1)).alias("copies"))
+    if old is None:
+        again = again.withColumn("seen", F.lit(False))
+    else:
+        if batch.limit(BROADCAST_RECORDS + 1).count() <= BROADCAST_RECORDS:
+            old = old.join(F.broadcast(rows.select("_record")), "_record", "left_semi")
+        again = again.join(old.withColumn("seen", F.lit(True)), "_record", "left").withColumn("seen", F.col("seen").isNotNull())
+    again, _ = stage(again.where("seen or copies > 1").select("_record", "seen"), "repeated_records")
+    copies = again.where("not seen").select("_record")
+    copied, _ = stage(rows.join(broadcast_if_small(copies, BROADCAST_RECORDS), "_record", "left_semi").drop("_record"), "copied_rows")
+    single = rows.join(broadcast_if_small(again.select("_record"), BROADCAST_RECORDS), "_record", "left_anti")
+    return single.unionByName(C.drop_exact_duplicates(copied).withColumn("_record", record_digest()))
+
+
 def update_star(spark: SparkSession, source: str, state: str, out_root: str, run_ts: _dt.datetime | None = None,
                 max_files_per_batch: int | None = None, merge_every: int = MERGE_EVERY) -> None:
     """Take new raw rows from ``source`` and bring the four star tables under ``out_root`` up to date.
@@ -51,13 +72,9 @@ def update_star(spark: SparkSession, source: str, state: str, out_root: str, run
     contributions = table_path(out_root, CONTRIBUTIONS)
 
     def keep(batch: DataFrame, number: int) -> None:
-        rows, rows_at = stage(C.drop_exact_duplicates(batch).withColumn("_record", record_digest()), "new_records")
-        digests = rows.select("_record")
-        old = records.until(number - 1)
-        if old is not None:
-            seen = old.join(broadcast_if_small(digests, BROADCAST_RECORDS), "_record", "left_semi")
-            rows = rows.join(seen, "_record", "left_anti")
-        keyed, keyed_at = stage(ST.with_keys(C.clean_rows(rows, keep=["_record"])), "new_rows")
+        rows = new_records(batch, records.until(number - 1))
+        clean, clean_at = stage(C.clean_rows(rows, keep=["_record"]), "new_rows", **COMPACT)
+        keyed = ST.with_keys(clean)  # a key is longer than what it is made from, so it isn't staged
         target = f"{contributions}/batch={number}"
         if written_at(spark, target) is None:
             first_id = 0
@@ -65,17 +82,16 @@ def update_star(spark: SparkSession, source: str, state: str, out_root: str, run
                 earlier = spark.read.parquet(contributions).where(F.col("batch") < number)
                 first_id = (earlier.agg(F.max("contribution_id")).first()[0] or -1) + 1
             rows = ST.contributions(keyed, ts).withColumn("contribution_id", F.col("contribution_id") + first_id)
-            rows.write.mode("overwrite").parquet(target)
+            rows.write.options(**COMPACT).mode("overwrite").parquet(target)
         for name, (keys, order, _) in DIMENSIONS.items():
             dimensions[name].put(ST.smallest_row(keyed, keys, order), number)
-        records.put(keyed.select("_record"), number)
-        for path in (rows_at, keyed_at):
-            remove_staged(spark, path)
+        records.put(clean.select("_record"), number)
+        remove_staged(spark, clean_at)
 
     take_new_files(spark, source, f"{state}/_checkpoint", keep, max_files_per_batch)
     last = records.last()
     for name, (_, _, build) in DIMENSIONS.items():
-        write_table(build(dimensions[name].until(last)), table_path(out_root, name))
+        write_table(build(dimensions[name].until(last)), table_path(out_root, name), **COMPACT)
     log.info("star schema in %s holds raw rows up to batch %s", out_root, last)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftledger.plans import star as P
 from giftledger.plans.common import CONTRIBUTORS, EVENTS, RECIPIENTS, read_raw
-from giftledger.schemas import CONTRIBUTION_COLUMNS
+from giftledger.schemas import CONTRIBUTION_COLUMNS, SOURCE_COLUMNS
 from giftledger.sources.tables import read_table, scratch_folder
 from giftledger.streaming import star as S
 
@@ -53,3 +53,20 @@ def test_batches_give_the_tables_of_a_full_build(spark, sf001, monkeypatch):
     assert set(ids.values()) == {1} and set(first) <= set(ids)
     for name, build in ((RECIPIENTS, P.build_recipients_dim), (CONTRIBUTORS, P.build_contributors_dim), (EVENTS, P.build_events_dim)):
         assert rows(read_table(spark, f"{base}/out", name)) == rows(build(spark, sf001))
+
+
+def test_only_records_that_come_again_are_moved(spark, sf001, monkeypatch):
+    raw = read_raw(spark, sf001).select(*SOURCE_COLUMNS, "_source_file", "_ingested_at")
+    old = raw.limit(300).select(S.record_digest().alias("_record")).distinct().localCheckpoint()
+    grouped, drop = [], S.C.drop_exact_duplicates
+    monkeypatch.setattr(S.C, "drop_exact_duplicates", lambda df: grouped.append(df) or drop(df))
+    for bound in (S.BROADCAST_RECORDS, 0):
+        monkeypatch.setattr(S, "BROADCAST_RECORDS", bound)
+        for known in (None, old):
+            got = S.new_records(raw, known)
+            expected = drop(raw).withColumn("_record", S.record_digest())
+            if known is not None:
+                expected = expected.join(known, "_record", "left_anti").select(got.columns)
+            assert rows(got) == rows(expected.select(got.columns))
+    copies = raw.groupBy(*SOURCE_COLUMNS).count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert grouped[0].count() == copies < raw.count() / 10
