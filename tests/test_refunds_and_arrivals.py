@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from giftledger.functions.standardize import parse_amount, parse_int_id
 from giftledger.operators.clean import drop_exact_duplicates
 from giftledger.operators.summaries import share_of_group
-from giftledger.streaming.incremental import start_incremental_ingest
+from giftledger.streaming import incremental
+from giftledger.streaming.incremental import run_incremental_ingest, start_incremental_ingest
 
 
 def test_share_that_refunds_make_too_large_is_null(spark):
@@ -45,3 +46,30 @@ def test_old_files_and_sub_folders_are_ingested(spark, tmp_path):
         return spark.read.parquet(target).count()
 
     assert [arrive("new.csv", 0), arrive("old.csv", 30), arrive("late/old.csv", 60)] == [1, 2, 3]
+
+
+def test_local_logs_are_written_quickly_and_go_on_from_earlier_ones(spark, tmp_path, monkeypatch):
+    landing, target, log = (str(tmp_path / x) for x in ("landing", "raw", "log"))
+    os.makedirs(landing)
+    writers = []
+
+    def start(*args):
+        writers.append(spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None))
+        return start_incremental_ingest(*args)
+
+    def arrive(*names: str) -> None:
+        for name in names:
+            with open(f"{landing}/{name}.csv", "w", encoding="latin-1") as f:
+                f.write(f"a,b\n{name},2\n")
+
+    monkeypatch.setattr(incremental, "start_incremental_ingest", start)
+    arrive("x", "y")
+    start_incremental_ingest(spark, landing, target, log, ["a", "b"], max_files_per_trigger=1).awaitTermination()
+    arrive("z", "w")
+    run_incremental_ingest(spark, landing, target, log, ["a", "b"], max_files_per_trigger=1)
+    arrive("v")
+    start_incremental_ingest(spark, landing, target, log, ["a", "b"], max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.a for r in spark.read.parquet(target).collect()) == ["v", "w", "x", "y", "z"]
+    assert [w and w.rsplit(".", 1)[-1] for w in writers] == ["FileSystemBasedCheckpointFileManager"]
+    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
+    assert sorted(n for n in os.listdir(f"{log}/commits") if n.startswith(".")) == [f".{i}.crc" for i in range(5)]
